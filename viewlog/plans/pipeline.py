@@ -1,0 +1,192 @@
+"""Ready-to-run jobs, raw-line reports and quality checks over a data folder.
+
+Jobs that store tables write them under a fresh folder of the shared work
+root (``spark.checkpoint.dir``) and return the stored rows read back.
+Run-date parameters default to the data itself: a single-day job runs the
+latest run date present, a backfill runs every run date present.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewlog.operators import clean, delivery, metrics, quality
+from viewlog.plans import daily, tables
+from viewlog.plans.reports import clean_view_events
+from viewlog.sources.storage import read_partitioned, read_range, write_partitions
+from viewlog.sources.tables import (
+    CLEAN_SCHEMA,
+    read_metrics_store,
+    read_quality_rules,
+    read_view_events,
+    read_view_log_lines,
+)
+from viewlog.sources.workspace import new_work_dir
+
+# Run dates read back by the range reports: the last RANGE_DAYS run dates.
+RANGE_DAYS = 7
+
+# Catalog table created by the table-loading job.
+EVENTS_TABLE = "viewing_events"
+
+
+def latest_run_date(df: DataFrame) -> dt.date:
+    """The greatest run date of a table (one small aggregate)."""
+    return df.agg(F.max("run_date").alias("d")).first()["d"]
+
+
+def first_and_last_run_date(df: DataFrame) -> tuple[dt.date, dt.date]:
+    row = df.agg(F.min("run_date").alias("s"), F.max("run_date").alias("e")).first()
+    return row["s"], row["e"]
+
+
+# Raw lines ---------------------------------------------------------------
+
+
+def ingest_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.ingest_raw_lines(read_view_log_lines(spark, data_dir))
+
+
+def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.dedupe_redelivered_lines(read_view_log_lines(spark, data_dir))
+
+
+def corrupt_line_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.corrupt_line_rate(read_view_log_lines(spark, data_dir))
+
+
+def key_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.key_drift_by_file(read_view_log_lines(spark, data_dir))
+
+
+def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    expected = quality.expected_schema(read_quality_rules(spark, data_dir))
+    return delivery.schema_check(read_view_log_lines(spark, data_dir), expected)
+
+
+def quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine table (partitioned by run date) and read it back."""
+    root = new_work_dir(spark, "quarantine")
+    bad = delivery.quarantine_corrupt_lines(read_view_log_lines(spark, data_dir))
+    write_partitions(bad, root, "run_date")
+    return spark.read.parquet(root).select("run_date", "source_file", "line_no", "line", "reason")
+
+
+def stage_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every raw record in a staging table partitioned by run date."""
+    root = new_work_dir(spark, "staging")
+    staged = delivery.stage_records(read_view_log_lines(spark, data_dir))
+    write_partitions(staged, root, "run_date")
+    cols = ["run_date", "source_file", "line_no", "user_id", "title_id", "watch_time_sec",
+            "device", "country", "ts", "corrupt_record"]
+    return spark.read.parquet(root).select(*cols)
+
+
+def ts_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write staged events without a readable event date to a quarantine table."""
+    root = new_work_dir(spark, "ts-quarantine")
+    bad = clean.ts_parse_failures(read_view_events(spark, data_dir))
+    write_partitions(bad, root, "run_date")
+    events_schema = read_view_events(spark, data_dir).schema
+    return read_partitioned(spark, root, events_schema).select(*events_schema.names)
+
+
+# Quality checks ----------------------------------------------------------
+
+
+def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the latest run date with the enabled row-count rule (default 1 row)."""
+    events = read_view_events(spark, data_dir)
+    rules = quality.enabled_rules(read_quality_rules(spark, data_dir), quality.ROW_COUNT)
+    min_rows = int(rules[0].threshold) if rules else 1
+    return quality.row_count_check(events, latest_run_date(events), min_rows)
+
+
+def null_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = quality.enabled_rules(read_quality_rules(spark, data_dir), quality.NULL_RATIO)
+    return quality.null_ratio_check(read_view_events(spark, data_dir), rules)
+
+
+def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = quality.enabled_rules(read_quality_rules(spark, data_dir), quality.ACCEPTED_VALUES)
+    return quality.accepted_values_check(read_view_events(spark, data_dir), rules)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-run-date quality report table and read it back."""
+    rules = quality.enabled_rules(
+        read_quality_rules(spark, data_dir), quality.ROW_COUNT, quality.NULL_RATIO, quality.ACCEPTED_VALUES
+    )
+    report = quality.quality_report(read_view_events(spark, data_dir), rules)
+    root = new_work_dir(spark, "quality-report")
+    write_partitions(report, root, "run_date")
+    return spark.read.parquet(root).select(
+        "run_date", "rule_id", "check_name", "column_name", "observed", "threshold", "passed"
+    )
+
+
+# Daily pipeline ----------------------------------------------------------
+
+
+def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_view_log_lines(spark, data_dir)
+    return daily.clean_job(spark, lines, latest_run_date(lines), new_work_dir(spark, "pipeline"))
+
+
+def agg_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_view_events(spark, data_dir)
+    root = new_work_dir(spark, "metrics")
+    return daily.agg_job(spark, events, latest_run_date(events), root)
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_view_log_lines(spark, data_dir)
+    return daily.daily_run(spark, lines, latest_run_date(lines), new_work_dir(spark, "pipeline"))
+
+
+def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_view_log_lines(spark, data_dir)
+    start, end = first_and_last_run_date(lines)
+    return daily.backfill_daily_runs(spark, lines, start, end, new_work_dir(spark, "pipeline"))
+
+
+def read_clean_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all clean events by run date, then read back the last RANGE_DAYS run dates."""
+    events = read_view_events(spark, data_dir)
+    root = new_work_dir(spark, "clean")
+    write_partitions(clean.clean_events(events), root, "run_date")
+    end = latest_run_date(events)
+    start = end - dt.timedelta(days=RANGE_DAYS - 1)
+    return read_range(spark, root, CLEAN_SCHEMA, "run_date", start, end).select(*clean.CLEAN_COLUMNS)
+
+
+def read_metrics_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored metrics of the last RANGE_DAYS stored run dates."""
+    store = read_metrics_store(spark, data_dir)
+    end = latest_run_date(store)
+    start = end - dt.timedelta(days=RANGE_DAYS - 1)
+    return metrics.read_metrics_range(store, start, end)
+
+
+def upsert_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "metrics-store")
+    tables.seed_metrics_store(read_metrics_store(spark, data_dir), root)
+    return tables.upsert_metrics_store(spark, read_view_events(spark, data_dir), root)
+
+
+def load_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "catalog")
+    return tables.load_events_table(spark, read_view_events(spark, data_dir), EVENTS_TABLE, path)
+
+
+def export_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_view_events(spark, data_dir)
+    return tables.export_raw_json(spark, events, latest_run_date(events), new_work_dir(spark, "raw"))
+
+
+def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "users")
+    return tables.user_first_seen_upsert(spark, clean_view_events(spark, data_dir), root)
