@@ -163,3 +163,48 @@ def backfill_daily_runs(spark: SparkSession, lines: DataFrame, start, end, root:
     """
     metrics, _ = run_dates(spark, lines, start, end, root)
     return metrics
+
+
+def _clean_lines_sql(where: str) -> str:
+    from viewlog.operators.delivery import PARSED_LINES_SQL
+
+    return f"""
+SELECT run_date, source_file, line_no, user_id, title_id,
+       CAST(CASE WHEN watch_time_sec >= 0 THEN watch_time_sec ELSE 0 END AS BIGINT) AS watch_time_sec,
+       CASE WHEN device IN ('ios', 'android', 'web', 'tv') THEN device ELSE 'other' END AS device,
+       CASE WHEN country IN ('KR', 'US', 'JP', 'TW', 'TH') THEN country ELSE 'UNKNOWN' END AS country,
+       ts,
+       CASE WHEN regexp_matches(ts, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]|$)')
+            THEN TRY_CAST(substr(ts, 1, 10) AS DATE) END AS event_date
+FROM ({PARSED_LINES_SQL}) p
+WHERE {where}
+"""
+
+
+_LATEST_LINES = "run_date = (SELECT max(run_date) FROM view_log_lines)"
+
+# Reference SQL (DuckDB dialect) of the daily jobs on the latest run date.
+CLEAN_JOB_SQL = _clean_lines_sql(_LATEST_LINES)
+
+DAILY_RUN_SQL = f"""
+SELECT run_date, event_date, country, device, COUNT(DISTINCT user_id) AS dau,
+       CAST(SUM(watch_time_sec) AS BIGINT) AS total_watch_sec, COUNT(*) AS events
+FROM ({CLEAN_JOB_SQL}) c GROUP BY 1, 2, 3, 4
+"""
+
+BACKFILL_DAILY_RUNS_SQL = f"""
+SELECT run_date, event_date, country, device, COUNT(DISTINCT user_id) AS dau,
+       CAST(SUM(watch_time_sec) AS BIGINT) AS total_watch_sec, COUNT(*) AS events
+FROM ({_clean_lines_sql("true")}) c GROUP BY 1, 2, 3, 4
+"""
+
+
+def _agg_job_sql() -> str:
+    from viewlog.operators.metrics import DAILY_METRICS_SQL
+
+    return f"""
+SELECT * FROM ({DAILY_METRICS_SQL}) m WHERE run_date = (SELECT max(run_date) FROM view_events)
+"""
+
+
+AGG_JOB_SQL = _agg_job_sql()

@@ -190,3 +190,40 @@ def export_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "users")
     return tables.user_first_seen_upsert(spark, clean_view_events(spark, data_dir), root)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, with the same parameters.
+ROW_COUNT_CHECK_SQL = """
+SELECT (SELECT max(run_date) FROM view_events) AS run_date, COUNT(*) AS row_count,
+       COUNT(*) >= coalesce((SELECT min(threshold) FROM quality_rules
+                             WHERE enabled AND check_name = 'row_count'), 1) AS passed
+FROM view_events WHERE run_date = (SELECT max(run_date) FROM view_events)
+"""
+
+READ_METRICS_RANGE_SQL = f"""
+SELECT * FROM metrics_store
+WHERE run_date BETWEEN (SELECT max(run_date) FROM metrics_store) - {RANGE_DAYS - 1}
+                   AND (SELECT max(run_date) FROM metrics_store)
+"""
+
+READ_CLEAN_RANGE_SQL = f"""
+SELECT * FROM ({clean.CLEAN_EVENTS_SQL}) c
+WHERE run_date BETWEEN (SELECT max(run_date) FROM view_events) - {RANGE_DAYS - 1}
+                   AND (SELECT max(run_date) FROM view_events)
+"""
+
+LOAD_EVENTS_TABLE_SQL = clean.CLEAN_EVENTS_SQL
+
+EXPORT_RAW_JSON_SQL = """
+SELECT run_date, user_id, title_id, watch_time_sec, device, country, ts, false AS is_corrupt
+FROM view_events WHERE run_date = (SELECT max(run_date) FROM view_events)
+"""
+
+USER_FIRST_SEEN_UPSERT_SQL = f"""
+WITH c AS ({clean.CLEAN_EVENTS_SQL}),
+  pr AS (SELECT user_id, run_date, min(event_date) AS lo, max(event_date) AS hi
+         FROM c WHERE user_id IS NOT NULL AND event_date IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, min(run_date) AS first_run_date, arg_min(lo, run_date) AS first_event_date,
+       max(hi) AS last_event_date, COUNT(*) AS active_runs
+FROM pr GROUP BY 1
+"""
