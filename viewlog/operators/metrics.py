@@ -223,3 +223,11 @@ FROM metrics_store WHERE run_date NOT IN (SELECT run_date FROM r)
 UNION ALL
 SELECT * FROM r
 """
+
+# Metrics by event date over rows delivered at most two days after their event date.
+LATE_BOUNDED_METRICS_SQL = f"""
+SELECT event_date, country, device,{_METRICS_BODY}
+FROM ({CLEAN_EVENTS_SQL}) c
+WHERE event_date IS NOT NULL AND run_date - event_date <= 2
+GROUP BY event_date, country, device
+"""

@@ -208,3 +208,6 @@ SELECT * FROM ({DAILY_METRICS_SQL}) m WHERE run_date = (SELECT max(run_date) FRO
 
 
 AGG_JOB_SQL = _agg_job_sql()
+
+# Clean rows of every run date's lines (what the continuous ingest stores).
+STREAMED_CLEAN_SQL = _clean_lines_sql("true")
