@@ -1,8 +1,9 @@
 """Approximate audience and distribution reports with bounded memory.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1 %
-relative standard deviation: a fixed-size sketch per group, merged map-side,
-so a group's cost does not grow with its users.  Quantiles use Spark's
+Distinct counts use the DataSketches HyperLogLog sketch (``hll_sketch_agg``)
+with 2^14 buckets: it keeps exact coupon lists while a group is small and
+switches to a fixed-size sketch (about 0.8 % relative error) as it grows,
+merged map-side, so a group's cost does not grow with its users.  Quantiles use Spark's
 mergeable quantile summary with rank error ``1 / accuracy``.  Heavy hitters
 use the frequent-items sketch followed by an exact recount of its few
 candidates.
@@ -16,37 +17,47 @@ from pyspark.sql import functions as F
 from viewlog.operators.audience import monthly_users
 from viewlog.operators.clean import active_events
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of HyperLogLog buckets of the distinct-count sketches.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values of ``col``.
+
+    The sketch skips empty strings, but an empty id is a value of its own,
+    so every value gets a one-character prefix first (nulls stay null).
+    """
+    tagged = F.concat(F.lit("#"), F.col(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("bigint")
 
 # Quantile summary accuracy: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_daily_viewers(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_viewers(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct viewers and exact events per (event_date, country, device)."""
     return (
         active_events(clean)
         .groupBy("event_date", "country", "device")
         .agg(
-            F.approx_count_distinct("user_id", rsd).alias("dau_estimate"),
+            approx_distinct("user_id", lg_k).alias("dau_estimate"),
             F.count(F.lit(1)).alias("events"),
         )
     )
 
 
-def approx_monthly_active_users(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_users(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct users per (month, country) and per month for 'ALL'."""
-    return monthly_users(clean, F.approx_count_distinct("user_id", rsd), "mau_estimate")
+    return monthly_users(clean, approx_distinct("user_id", lg_k), "mau_estimate")
 
 
-def approx_title_reach(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_title_reach(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct viewers and exact events per title."""
     return (
         clean.where(F.col("user_id").isNotNull() & F.col("title_id").isNotNull())
         .groupBy("title_id")
         .agg(
-            F.approx_count_distinct("user_id", rsd).alias("viewers_estimate"),
+            approx_distinct("user_id", lg_k).alias("viewers_estimate"),
             F.count(F.lit(1)).alias("events"),
         )
     )
