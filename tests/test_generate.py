@@ -1,0 +1,45 @@
+import datetime as dt
+import statistics
+
+from viewlog.operators.clean import cast_types
+from viewlog.plans import daily
+from viewlog.sources.generate import generate_logs
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    one = generate_logs(spark, "2025-09-12", 5000, partitions=1)
+    seven = generate_logs(spark, "2025-09-12", 5000, partitions=7)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, seven.collect()))
+
+
+def test_distributions(spark):
+    rows = generate_logs(spark, "2025-09-12", 20000).collect()
+    watch = [r.watch_time_sec for r in rows]
+    assert abs(statistics.mean(watch) - 900) < 15 and abs(statistics.pstdev(watch) - 300) < 15
+    assert min(watch) >= 0
+    assert {r.device for r in rows} == {"ios", "android", "web", "tv"}
+    assert {r.country for r in rows} == {"KR", "US", "JP", "TW", "TH"}
+    assert all(r.ts.startswith("2025-09-12T") and len(r.ts) == 19 for r in rows)
+    assert all(1 <= int(r.title_id[2:]) <= 100 for r in rows)
+
+
+def test_days_differ(spark):
+    a = generate_logs(spark, "2025-09-12", 100).select("user_id").collect()
+    b = generate_logs(spark, "2025-09-13", 100).select("user_id").collect()
+    assert a != b
+
+
+def test_generated_day_end_to_end(spark, scratch):
+    first = sorted(map(tuple, daily.run_daily(spark, scratch, "2025-09-12", generate_rows=1000).collect()))
+    assert sum(r[-1] for r in first) == 1000
+    again = daily.run_daily(spark, scratch, "2025-09-12")
+    assert first == sorted(map(tuple, again.collect()))
+    raw = daily.read_raw(spark, scratch, "2025-09-12", keep_corrupt=True)
+    assert raw.count() == 1000 and raw.where("is_corrupt").count() == 0
+
+
+def test_cast_types(spark):
+    df = spark.createDataFrame([("2025-09-12 10:00:00", "12"), ("junk", "x")], "ts string, n string")
+    out = cast_types(df, {"ts": "timestamp_ntz", "n": "bigint"}).collect()
+    assert out[0].ts == dt.datetime(2025, 9, 12, 10) and out[0].n == 12
+    assert out[1].ts is None and out[1].n is None

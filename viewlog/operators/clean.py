@@ -57,6 +57,11 @@ def cast_event_types(clean: DataFrame) -> DataFrame:
     return clean.withColumn("event_ts", event_ts("ts"))
 
 
+def cast_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns to Spark SQL types; values that do not convert become null."""
+    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+
+
 def ts_parse_failures(events: DataFrame) -> DataFrame:
     """Staged events whose time stamp yields no event date, all columns unchanged."""
     return events.where(event_date("ts").isNull())

@@ -85,11 +85,52 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, _runs_root(root), RUNS_SCHEMA)
 
 
+def write_clean(df: DataFrame, root: str, run_date) -> None:
+    """Replace one run date's clean partition with ``df``."""
+    replace_partition(df, _clean_root(root), "run_date", run_date, MAX_RECORDS_PER_FILE)
+
+
+def write_metrics(df: DataFrame, root: str, run_date) -> None:
+    """Replace one run date's metrics partition with ``df`` (a few hundred rows: one file)."""
+    replace_partition(df.coalesce(1), _metrics_root(root), "run_date", run_date)
+
+
+def raw_log_path(root: str, run_date) -> str:
+    """Folder of one run date's raw JSON Lines log."""
+    return f"{root.rstrip('/')}/raw/watch_logs_{as_date(run_date).isoformat()}"
+
+
+def read_raw(spark: SparkSession, root: str, run_date, keep_corrupt: bool = False) -> DataFrame:
+    """One run date's raw log parsed with the declared schema; a missing log is an error.
+
+    With ``keep_corrupt`` the rows keep ``is_corrupt`` and the raw ``line``.
+    """
+    from viewlog.plans.tables import read_raw_json
+
+    lines = read_raw_json(spark, raw_log_path(root, run_date), run_date)
+    parsed = parse_lines(lines)
+    if keep_corrupt:
+        return parsed.join(lines.select("source_file", "line_no", "line"), ["source_file", "line_no"])
+    return parsed.drop("is_corrupt")
+
+
+def run_daily(spark: SparkSession, root: str, run_date, generate_rows: int | None = None, seed: int = 42) -> DataFrame:
+    """The whole day from the raw log under ``root``: optional generate, then :func:`daily_run`."""
+    from viewlog.plans.tables import read_raw_json, write_raw_json
+    from viewlog.sources.generate import generate_logs
+
+    d = as_date(run_date)
+    if generate_rows is not None:
+        logs = generate_logs(spark, d, generate_rows, seed).withColumn("run_date", F.lit(d))
+        write_raw_json(logs, d, f"{root.rstrip('/')}/raw")
+    lines = read_raw_json(spark, raw_log_path(root, d), d)
+    return daily_run(spark, lines, d, root)
+
+
 def clean_job(spark: SparkSession, lines: DataFrame, run_date, root: str) -> DataFrame:
     """Parse and clean one run date's lines and replace its clean partition."""
     d = as_date(run_date)
-    day = clean_lines(lines.where(F.col("run_date") == F.lit(d)))
-    replace_partition(day, _clean_root(root), "run_date", d, MAX_RECORDS_PER_FILE)
+    write_clean(clean_lines(lines.where(F.col("run_date") == F.lit(d))), root, d)
     return read_clean(spark, root, d)
 
 
@@ -149,8 +190,7 @@ def daily_run(spark: SparkSession, lines: DataFrame, run_date, root: str, min_ro
     if not gate["passed"]:
         replace_partition(spark.createDataFrame([], METRICS_SCHEMA), _metrics_root(root), "run_date", d)
         raise GateFailed(f"run date {d}: {gate['row_count']} clean rows, fewer than {min_rows}")
-    metrics = daily_metrics(read_clean(spark, root, d))
-    replace_partition(metrics.coalesce(1), _metrics_root(root), "run_date", d)
+    write_metrics(daily_metrics(read_clean(spark, root, d)), root, d)
     return read_metrics(spark, root, d)
 
 

@@ -1,0 +1,59 @@
+"""A distributed, reproducible source of synthetic viewing logs.
+
+Each row's fields are drawn from hashes of (seed, run date, field, row id),
+so the rows do not depend on how many partitions or executors produce them,
+and a lost task regenerates exactly the same rows.  Distributions follow the
+daily log simulator the pipeline was built around: uniform users, titles,
+devices, countries and second of day, and normally distributed watch time
+truncated to whole seconds and floored at zero.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewlog.functions.cleaning import COUNTRIES, DEVICES
+from viewlog.sources.storage import as_date
+
+# Size of the simulated user base and title catalog.
+USER_COUNT = 1_000_000
+TITLE_COUNT = 100
+# Watch time: normal with this mean and standard deviation, in seconds.
+WATCH_MEAN_SEC = 900
+WATCH_SD_SEC = 300
+
+
+def _hash(seed: int, day: str, field: str) -> Column:
+    """First 32 bits of md5("<seed>:<date>:<field>:<id>") as a non-negative integer."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(day), F.lit(field), F.col("id").cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def _uniform(seed: int, day: str, field: str) -> Column:
+    """A draw in (0, 1]."""
+    return (_hash(seed, day, field) + 1) / F.lit(float(2**32))
+
+
+def _pick(values, h: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (h % len(values) + 1).cast("int"))
+
+
+def generate_logs(spark: SparkSession, run_date, n: int = 1000, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` seeded raw events of one run date, with the six raw fields."""
+    day = as_date(run_date).isoformat()
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    normal = F.sqrt(-2.0 * F.log(_uniform(seed, day, "w1"))) * F.cos(2.0 * math.pi * _uniform(seed, day, "w2"))
+    second = _hash(seed, day, "ts") % 86400
+    return ids.select(
+        F.concat(F.lit("u_"), (_hash(seed, day, "user") % USER_COUNT + 1).cast("string")).alias("user_id"),
+        F.concat(F.lit("t_"), F.lpad((_hash(seed, day, "title") % TITLE_COUNT + 1).cast("string"), 5, "0")).alias("title_id"),
+        F.greatest(F.lit(0), F.floor(F.lit(WATCH_MEAN_SEC) + F.lit(WATCH_SD_SEC) * normal)).cast("bigint").alias("watch_time_sec"),
+        _pick(DEVICES, _hash(seed, day, "device")).alias("device"),
+        _pick(COUNTRIES, _hash(seed, day, "country")).alias("country"),
+        F.format_string(
+            "%sT%02d:%02d:%02d", F.lit(day), (second / 3600).cast("int"), ((second % 3600) / 60).cast("int"), (second % 60).cast("int")
+        ).alias("ts"),
+    )
