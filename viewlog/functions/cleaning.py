@@ -67,11 +67,13 @@ def event_date(ts: Column | str = "ts") -> Column:
     return F.when(ts.rlike(DATE_PREFIX), F.substring(ts, 1, 10).try_cast("date"))
 
 
-def _event_time_parts(ts: Column) -> tuple[Column, Column, Column]:
-    valid = ts.rlike(EVENT_TIME)
-    day = F.regexp_extract(ts, EVENT_TIME, 1)
-    clock = F.regexp_extract(ts, EVENT_TIME, 2)
-    return valid, day, clock
+def _local_time_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss[.f]`` (or the date alone) of a valid time stamp, else null.
+
+    One match and one replacement per row: the offset and the 'T' are
+    dropped by rewriting the whole text to its captured date and time.
+    """
+    return F.when(ts.rlike(EVENT_TIME), F.rtrim(F.regexp_replace(ts, EVENT_TIME, "$1 $2")))
 
 
 def event_ts(ts: Column | str = "ts") -> Column:
@@ -79,14 +81,23 @@ def event_ts(ts: Column | str = "ts") -> Column:
 
     A date alone gives midnight; a zone offset is dropped, not applied.
     """
-    ts = _col(ts)
-    valid, day, clock = _event_time_parts(ts)
-    text = F.when(clock == "", day).otherwise(F.concat(day, F.lit(" "), clock))
-    return F.when(valid, text.try_cast("timestamp_ntz"))
+    return _local_time_text(_col(ts)).try_cast("timestamp_ntz")
 
 
 def event_hour(ts: Column | str = "ts") -> Column:
-    """Hour of day written in ``ts`` (0-23); null without a valid time of day."""
+    """Hour of day written in ``ts`` (0-23); null without a valid time of day.
+
+    Once the text has the event-time shape, the date and clock are at fixed
+    positions, so validity is checked on substrings instead of a second parse.
+    """
     ts = _col(ts)
-    valid, _, clock = _event_time_parts(ts)
-    return F.when(valid & (clock != ""), F.hour(event_ts(ts))).cast("int")
+    hh, mm, ss = (F.substring(ts, i, 2).cast("int") for i in (12, 15, 18))
+    ok = (
+        ts.rlike(EVENT_TIME)
+        & (F.length(ts) >= 19)
+        & F.substring(ts, 1, 10).try_cast("date").isNotNull()
+        & (hh < 24)
+        & (mm < 60)
+        & (ss < 60)
+    )
+    return F.when(ok, hh).cast("int")

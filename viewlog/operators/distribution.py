@@ -59,15 +59,17 @@ def watch_time_histogram(clean: DataFrame, buckets=WATCH_BUCKETS) -> DataFrame:
 
 def hourly_viewing_profile(clean: DataFrame) -> DataFrame:
     """Events, viewers and watch time per country and hour written by the client."""
+    # Rows without an hour form one group that is dropped after aggregating,
+    # so the time stamp is parsed once per row (a filter first would parse it twice).
     return (
         clean.withColumn("hour", event_hour("ts"))
-        .where(F.col("hour").isNotNull())
         .groupBy("country", "hour")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("user_id").alias("viewers"),
             F.sum("watch_time_sec").cast("bigint").alias("total_watch_sec"),
         )
+        .where(F.col("hour").isNotNull())
     )
 
 
