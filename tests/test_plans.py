@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.conftest import data_dir
-from viewlog.plans import pipeline, reports
+from viewlog.plans import jobs, reports
 
 
 def plan_text(df) -> str:
@@ -31,7 +31,7 @@ def test_top_k_is_bounded(spark):
 
 
 def test_range_read_prunes_partitions(spark):
-    plan = plan_text(pipeline.read_clean_range(spark, data_dir("sf0.001")))
+    plan = plan_text(jobs.read_clean_range(spark, data_dir("sf0.001")))
     assert "PartitionFilters: [isnotnull(run_date" in plan
 
 

@@ -50,8 +50,18 @@ def replace_partition(df: DataFrame, root: str, column: str, value, max_records:
     writer.parquet(partition_path(root, column, value))
 
 
-def write_partitions(df: DataFrame, root: str, column: str, max_records: int | None = None) -> None:
-    """Replace exactly the partitions of ``column`` present in ``df`` (dynamic overwrite)."""
+def write_partitions(
+    df: DataFrame, root: str, column: str, max_records: int | None = None, rebalance: bool = True
+) -> None:
+    """Replace exactly the partitions of ``column`` present in ``df`` (dynamic overwrite).
+
+    With ``rebalance`` the rows are first regrouped by ``column`` with Spark's
+    ``REBALANCE`` hint, so each partition value lands in a few files of a
+    reasonable size (adaptive execution splits a very large value over several
+    tasks) instead of one small file per task and value.
+    """
+    if rebalance:
+        df = df.hint("rebalance", column)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
