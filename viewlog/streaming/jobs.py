@@ -10,18 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlog.operators import quality
-from viewlog.sources.tables import VIEW_EVENTS_SCHEMA, VIEW_LOG_LINES_SCHEMA, read_quality_rules
+from viewlog.sources.storage import is_directory
+from viewlog.sources.tables import VIEW_EVENTS_SCHEMA, VIEW_LOG_LINES_SCHEMA, read_quality_rules, table_path
 from viewlog.sources.workspace import new_work_dir
 from viewlog.streaming import ingest, reports
 from viewlog.streaming.incremental import IncrementalReport, run_to_completion
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>.parquet``) arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` of ``folder``: the files of ``<name>.parquet/`` as they
+    arrive, or the single file ``<name>.parquet`` when the table is one file."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
