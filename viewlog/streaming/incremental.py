@@ -70,8 +70,11 @@ def _paths(root: str) -> dict[str, str]:
 
 
 def _write_batch(df: DataFrame, path: str, part: str, batch_id: int) -> None:
+    # Regroup by the partition column first: a few files per value instead of
+    # one small file per task and value (adaptive execution splits big values).
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part, "batch_id")
@@ -106,7 +109,8 @@ def process_batch(spark: SparkSession, report: IncrementalReport, root: str, bat
         return
     merged = report.final(state.where(_touched_filter(touched, report.part)).drop("batch_id"))
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", report.part)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(report.part)
         .parquet(p["result"])
