@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlog.operators.clean import clean_events
-from viewlog.operators.delivery import parse_lines, unique_lines
-from viewlog.operators.metrics import METRIC_COLUMNS, daily_metrics
+from viewlog.operators.delivery import PARSED_LINES_SQL, parse_lines, unique_lines
+from viewlog.operators.metrics import DAILY_METRICS_SQL, METRIC_COLUMNS, daily_metrics
 from viewlog.operators.quality import row_count_check
+from viewlog.plans.tables import read_raw_json, write_raw_json
+from viewlog.sources.generate import generate_logs
 from viewlog.sources.storage import (
     as_date,
     date_range,
@@ -105,8 +107,6 @@ def read_raw(spark: SparkSession, root: str, run_date, keep_corrupt: bool = Fals
 
     With ``keep_corrupt`` the rows keep ``is_corrupt`` and the raw ``line``.
     """
-    from viewlog.plans.tables import read_raw_json
-
     lines = read_raw_json(spark, raw_log_path(root, run_date), run_date)
     parsed = parse_lines(lines)
     if keep_corrupt:
@@ -116,9 +116,6 @@ def read_raw(spark: SparkSession, root: str, run_date, keep_corrupt: bool = Fals
 
 def run_daily(spark: SparkSession, root: str, run_date, generate_rows: int | None = None, seed: int = 42) -> DataFrame:
     """The whole day from the raw log under ``root``: optional generate, then :func:`daily_run`."""
-    from viewlog.plans.tables import read_raw_json, write_raw_json
-    from viewlog.sources.generate import generate_logs
-
     d = as_date(run_date)
     if generate_rows is not None:
         logs = generate_logs(spark, d, generate_rows, seed).withColumn("run_date", F.lit(d))
@@ -206,8 +203,6 @@ def backfill_daily_runs(spark: SparkSession, lines: DataFrame, start, end, root:
 
 
 def _clean_lines_sql(where: str) -> str:
-    from viewlog.operators.delivery import PARSED_LINES_SQL
-
     return f"""
 SELECT run_date, source_file, line_no, user_id, title_id,
        CAST(CASE WHEN watch_time_sec >= 0 THEN watch_time_sec ELSE 0 END AS BIGINT) AS watch_time_sec,
@@ -239,15 +234,9 @@ FROM ({_clean_lines_sql("true")}) c GROUP BY 1, 2, 3, 4
 """
 
 
-def _agg_job_sql() -> str:
-    from viewlog.operators.metrics import DAILY_METRICS_SQL
-
-    return f"""
+AGG_JOB_SQL = f"""
 SELECT * FROM ({DAILY_METRICS_SQL}) m WHERE run_date = (SELECT max(run_date) FROM view_events)
 """
 
-
-AGG_JOB_SQL = _agg_job_sql()
-
 # Clean rows of every run date's lines (what the continuous ingest stores).
 STREAMED_CLEAN_SQL = _clean_lines_sql("true")
