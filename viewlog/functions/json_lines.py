@@ -56,10 +56,25 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def fields(value: Column, keys) -> Column:
+    """The top-level ``keys`` of an object as a struct of ``VARIANT`` fields.
+
+    One navigation of the object for all keys; null for values that are not
+    objects, and a null field for a missing key.
+    """
+    schema = ",".join(f"`{k}`:variant" for k in keys)
+    return F.try_variant_get(value, "$", f"struct<{schema}>")
+
+
+def string_value(v: Column, k: Column) -> Column:
+    """The string held by variant ``v`` of kind ``k``; null for any other kind."""
+    return F.when(k == "STRING", F.variant_get(v, "$", "string"))
+
+
 def string_field(value: Column, key: str) -> Column:
     """A JSON string value, unchanged; null for any other kind or a missing key."""
     v = field(value, key)
-    return F.when(kind(v) == "STRING", F.variant_get(v, "$", "string"))
+    return string_value(v, kind(v))
 
 
 def integer_text(text: Column) -> Column:
@@ -75,7 +90,11 @@ def watch_seconds_field(value: Column, key: str = "watch_time_sec") -> Column:
     and values outside the 64-bit range give null.
     """
     v = field(value, key)
-    k = kind(v)
+    return seconds_value(v, kind(v))
+
+
+def seconds_value(v: Column, k: Column) -> Column:
+    """:func:`watch_seconds_field` for a variant ``v`` of kind ``k``."""
     return (
         F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
         .when(k.startswith("DECIMAL"), F.try_variant_get(v, "$", "decimal(38,18)").try_cast("bigint"))
