@@ -2,10 +2,9 @@
 
 Each row's fields are drawn from hashes of (seed, run date, field, row id),
 so the rows do not depend on how many partitions or executors produce them,
-and a lost task regenerates exactly the same rows.  Distributions follow the
-daily log simulator the pipeline was built around: uniform users, titles,
-devices, countries and second of day, and normally distributed watch time
-truncated to whole seconds and floored at zero.
+and a lost task regenerates exactly the same rows.  Users, titles, devices,
+countries and the second of day are uniform; watch time is normally
+distributed, truncated to whole seconds and floored at zero.
 """
 
 from __future__ import annotations
