@@ -13,6 +13,7 @@ Examples::
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,9 @@ def _reports() -> dict:
     found = {}
     for module in (reports, jobs, learning, streaming):
         for name, fn in vars(module).items():
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+            if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
                 found.setdefault(name, fn)
     found["retention"] = reports.retention_report
     return found
