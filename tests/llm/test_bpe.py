@@ -30,7 +30,7 @@ def test_stitched_pieces_are_those_of_the_whole_text(text, chunk, overlap):
     assert bpe.stitch(chunks, lengths, chunk) == bpe.pre_tokenise(text)
 
 
-@pytest.mark.parametrize("chunk", [16, 32_768])
+@pytest.mark.parametrize("chunk", [16, bpe.CHUNK_CHARS])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, whole, chunk):
     rows = [(i, t, "kept", 7) for i, t in enumerate(ODD_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, text_no string, token_ids int")
@@ -48,3 +48,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, whole, chunk):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert bpe.encode(docs, RANKS).count() == 0
+
+
+def test_long_runs_without_a_boundary(spark):
+    texts = [" " * 200_000 + "x", "a" * 150_000, " " * 65_535 + "x", "\n" * 65_000 + "b c"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = bpe.encode(docs, RANKS).select("text", bpe.decode("token_ids", RANKS).alias("bytes")).collect()
+    assert sorted(r.text for r in got) == sorted(texts)
+    assert all(bytes(r.bytes).decode() == r.text for r in got)

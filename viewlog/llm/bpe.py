@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pre-token may depend on this many characters behind its end.
 LOOKAHEAD = 3
-CHUNK_CHARS = 32_768
+CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 1_024
-#: Encoded pieces remembered by a worker before it starts afresh.
-REMEMBERED_PIECES = 400_000
 
 _SPLIT = regex.compile(PATTERN)
 
@@ -40,38 +38,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class PieceEncoder(dict):
-    """Token ids of a pre-token as little-endian int32 bytes, computed once per piece."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
-        )
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = np.array(self._encoding.encode_ordinary(piece), "<i4").tobytes()
-        self[piece] = ids
-        return ids
-
-    def encode(self, pieces: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<i4")
-
-
 @functools.lru_cache(2)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+def _encoding(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
 @functools.lru_cache(2)
-def _token_bytes(path: str) -> list[bytes]:
+def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens in a row, with the start and length of each token."""
     ranks = read_ranks(path)
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    return table
+    lengths = np.array([len(token) for token in table], np.int64)
+    return np.frombuffer(b"".join(table), np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+def join_bytes(ids: np.ndarray, path: str) -> bytes:
+    """The bytes of the tokens ``ids``, one behind the other."""
+    if not len(ids):
+        return b""
+    table, starts, lengths = _token_bytes(path)
+    sizes = lengths[ids]
+    ends = np.cumsum(sizes)
+    return table[np.arange(ends[-1]) + np.repeat(starts[ids] - (ends - sizes), sizes)].tobytes()
 
 
 def pre_tokenise(text: str) -> list[str]:
@@ -130,15 +120,15 @@ def encode(
 ) -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole text.
 
-    Texts of one chunk are encoded where they lie.  The chunks of longer ones
-    are spread over the cluster for pre-tokenising, then one row per text
-    gathers them again.
+    A text of one chunk needs no stitching and is encoded where it lies.  The
+    chunks of longer ones are spread over the cluster for pre-tokenising, then
+    one row per text gathers them and encodes the pieces.
     """
 
     @F.pandas_udf("array<int>")
     def encode_text(texts: pd.Series) -> pd.Series:
-        known = _encoder(ranks_path)
-        return pd.Series([known.encode(pre_tokenise(t or "")) for t in texts], dtype=object)
+        encoding = _encoding(ranks_path)
+        return pd.Series([np.array(encoding.encode_ordinary(t or ""), np.int32) for t in texts], dtype=object)
 
     @F.pandas_udf("array<string>")
     def chunks_of(texts: pd.Series) -> pd.Series:
@@ -150,9 +140,10 @@ def encode(
 
     @F.pandas_udf("array<int>")
     def encode_chunks(chunks: pd.Series, lengths: pd.Series) -> pd.Series:
-        known = _encoder(ranks_path)
+        encoding = _encoding(ranks_path)
+        pieces = (stitch(list(c), list(n), chunk_chars) for c, n in zip(chunks, lengths, strict=True))
         return pd.Series(
-            [known.encode(stitch(list(c), list(n), chunk_chars)) for c, n in zip(chunks, lengths, strict=True)],
+            [np.array([i for p in text for i in encoding._encode_single_piece(p)], np.int32) for text in pieces],
             dtype=object,
         )
 
@@ -183,7 +174,6 @@ def decode(ids: str | Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def token_bytes(lists: pd.Series) -> pd.Series:
-        table = _token_bytes(ranks_path)
-        return lists.map(lambda x: None if x is None else b"".join(map(table.__getitem__, x.tolist())))
+        return lists.map(lambda x: None if x is None else join_bytes(x, ranks_path))
 
     return token_bytes(ids)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog.llm import bpe
+from viewlog.llm import bpe, pii, quality, token_counts, toxicity, urls
+from viewlog.llm.network import bounded_sample
+from viewlog.sources.workspace import new_work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,3 +31,88 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts by kind, and where it stands (``kind:start:end``)."""
+    base = ("email", "ip", "card", "phone")
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = _table(spark, data_dir, "documents").select("doc_id", pii.spans("text").alias("found"))
+    counts = [F.expr(f"size(filter(found, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in base]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.filter("found", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
+def _held_out(key: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to the fold whose labels no model sees; false without a key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned outside the held-out quarter of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where("toxic is not null")
+    known = labels.where(~_held_out("doc_id", 4, 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    toxic = bounded_sample(known.where("toxic = 1"), "doc_id", toxicity.SAMPLE_ROWS)
+    unlabelled = bounded_sample(
+        docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti"), "doc_id", toxicity.SAMPLE_ROWS
+    )
+    model = toxicity.fit(
+        docs.join(F.broadcast(toxic.select("doc_id")), "doc_id"),
+        docs.join(F.broadcast(unlabelled), "doc_id"),
+        min(max(prior, 0.001), 0.9),
+    )
+    score = model.score("text")
+    return docs.select("doc_id", _held_out("doc_id", 4, 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
+
+
+def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Quality model of a corpus, trained outside the held-out fifth of the labels."""
+    known = labels.where("quality is not null").where(~_held_out("doc_id", 5, 0))
+    known = bounded_sample(known.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", quality.SAMPLE_ROWS)
+    return quality.fit(docs, docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned outside the held-out fifth of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    score = _quality_model(docs, _table(spark, data_dir, "labels")).score("text")
+    return docs.select("doc_id", _held_out("doc_id", 5, 0).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
+
+
+#: Host, path and verdict of the rules that pages are judged by.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule for its host and path."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return urls.judge(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of each document, and whether it exceeds a context of 1,024 tokens."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    )
+    cache = new_work_dir(spark, "token-counts")
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), cache)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
