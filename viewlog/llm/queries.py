@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog.llm import bpe, pii, quality, token_counts, toxicity, urls
+from viewlog.llm import bpe, decontamination, pii, quality, token_counts, toxicity, urls
 from viewlog.llm.network import bounded_sample
 from viewlog.sources.workspace import new_work_dir
 
@@ -116,3 +116,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = new_work_dir(spark, "token-counts")
     counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and which documents that contaminates."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_overlaps(docs, _table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.col("n_hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
