@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog.llm import bpe, decontamination, pii, quality, token_counts, toxicity, urls
+from viewlog.llm import bpe, decontamination, near_duplicates, pii, quality, token_counts, toxicity, urls
 from viewlog.llm.network import bounded_sample
 from viewlog.sources.workspace import new_work_dir
 
@@ -131,3 +131,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by shingles of four words."""
+    found = near_duplicates.find_groups(_table(spark, data_dir, "documents"), shingle_words=4)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
