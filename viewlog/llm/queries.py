@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog.llm import bpe, decontamination, near_duplicates, pii, quality, token_counts, toxicity, urls
+from viewlog.llm import (
+    bpe,
+    decontamination,
+    hamming,
+    near_duplicates,
+    pii,
+    quality,
+    token_counts,
+    toxicity,
+    urls,
+    warc,
+)
 from viewlog.llm.network import bounded_sample
 from viewlog.sources.workspace import new_work_dir
 
@@ -76,7 +87,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Quality model of a corpus, trained outside the held-out fifth of the labels."""
     known = labels.where("quality is not null").where(~_held_out("doc_id", 5, 0))
     known = bounded_sample(known.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", quality.SAMPLE_ROWS)
@@ -86,7 +97,7 @@ def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, learned outside the held-out fifth of the labels."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    score = _quality_model(docs, _table(spark, data_dir, "labels")).score("text")
+    score = quality_model(docs, _table(spark, data_dir, "labels")).score("text")
     return docs.select("doc_id", _held_out("doc_id", 5, 0).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
@@ -137,3 +148,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by shingles of four words."""
     found = near_duplicates.find_groups(_table(spark, data_dir, "documents"), shingle_words=4)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from web archives, in the order of url and capture.
+
+    The table holds no capture times; page numbers stand in for them, one second each.
+    """
+    pages = _table(spark, data_dir, "pages").withColumn("captured", F.timestamp_seconds("page_id"))
+    return warc.archive_pages(pages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by sign bits, of every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return hamming.nearest(vectors, vectors.where("vec_id % 50 = 0"))
