@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlog.functions.json_lines import trimmed
 from viewlog.operators.clean import clean_events
-from viewlog.operators.delivery import PARSED_LINES_SQL, parse_lines, unique_lines
+from viewlog.operators.delivery import PARSED_LINES_SQL, ingest_raw_lines, parse_lines
 from viewlog.operators.metrics import DAILY_METRICS_SQL, METRIC_COLUMNS, daily_metrics
 from viewlog.operators.quality import row_count_check
-from viewlog.plans.tables import read_raw_json, write_raw_json
-from viewlog.sources.generate import generate_logs
+from viewlog.plans.tables import read_raw_json
 from viewlog.sources.storage import (
     as_date,
     date_range,
@@ -56,7 +56,7 @@ class GateFailed(RuntimeError):
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Parse raw lines (each position once, blank lines skipped) and clean them."""
-    parsed = parse_lines(unique_lines(lines)).drop("is_corrupt")
+    parsed = ingest_raw_lines(lines).drop("is_corrupt")
     return clean_events(parsed).select(*CLEAN_LINE_COLUMNS)
 
 
@@ -114,12 +114,9 @@ def read_raw(spark: SparkSession, root: str, run_date, keep_corrupt: bool = Fals
     return parsed.drop("is_corrupt")
 
 
-def run_daily(spark: SparkSession, root: str, run_date, generate_rows: int | None = None, seed: int = 42) -> DataFrame:
-    """The whole day from the raw log under ``root``: optional generate, then :func:`daily_run`."""
+def run_daily(spark: SparkSession, root: str, run_date) -> DataFrame:
+    """The whole day from the raw log under ``root``, by :func:`daily_run`."""
     d = as_date(run_date)
-    if generate_rows is not None:
-        logs = generate_logs(spark, d, generate_rows, seed).withColumn("run_date", F.lit(d))
-        write_raw_json(logs, d, f"{root.rstrip('/')}/raw")
     lines = read_raw_json(spark, raw_log_path(root, d), d)
     return daily_run(spark, lines, d, root)
 
@@ -155,15 +152,18 @@ def run_dates(spark: SparkSession, lines: DataFrame, start, end, root: str, min_
     clean = clean_lines(lines.where(F.col("run_date").between(F.lit(s), F.lit(e))))
     write_partitions(clean, _clean_root(root), "run_date", MAX_RECORDS_PER_FILE)
 
+    # Rows of an earlier run stay where a date has no lines any more, unless they are cleared.
+    with_lines = lines.where(F.col("run_date").between(F.lit(s), F.lit(e)) & (trimmed("line") != ""))
+    delivered = {r["run_date"] for r in with_lines.select("run_date").distinct().collect()}
+    empty_clean = spark.createDataFrame([], CLEAN_LINE_SCHEMA)
+    for d in dates:
+        if d not in delivered:
+            replace_partition(empty_clean, _clean_root(root), "run_date", d)
+
     stored = read_clean(spark, root, s, e)
     counts = {r["run_date"]: r["n"] for r in stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     passed = [d for d in dates if counts.get(d, 0) >= min_rows]
     failed = [d for d in dates if counts.get(d, 0) < min_rows]
-    empty_clean = spark.createDataFrame([], CLEAN_LINE_SCHEMA)
-    for d in failed:
-        if d not in counts:
-            replace_partition(empty_clean, _clean_root(root), "run_date", d)
-
     if passed:
         metrics = daily_metrics(stored.where(F.col("run_date").isin(passed)))
         write_partitions(metrics.select(*METRIC_COLUMNS), _metrics_root(root), "run_date")
@@ -180,7 +180,11 @@ def run_dates(spark: SparkSession, lines: DataFrame, start, end, root: str, min_
 
 
 def daily_run(spark: SparkSession, lines: DataFrame, run_date, root: str, min_rows: int = 1) -> DataFrame:
-    """Run one day end to end; raises :class:`GateFailed` before writing metrics."""
+    """Run one day end to end.
+
+    A failed gate clears the date's stored metrics, so none of an earlier delivery
+    remain, and raises :class:`GateFailed`.
+    """
     d = as_date(run_date)
     clean_job(spark, lines, d, root)
     gate = row_count_check(read_clean(spark, root, d), d, min_rows).first()
