@@ -20,7 +20,10 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 # A JSON string that holds a plain decimal number: sign, digits, fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# Closes the array that a line is wrapped in, to see that the line is one value and no more.
+END_MARK = "end of line"
 
 
 def trimmed(line: Column | str = "line") -> Column:
@@ -30,8 +33,19 @@ def trimmed(line: Column | str = "line") -> Column:
 
 
 def parsed(text: Column) -> Column:
-    """``VARIANT`` of a trimmed line, null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """The line as first of two array elements, or null when it is not exactly one JSON value.
+
+    Spark's parser ignores whatever follows a complete value.  Wrapped in an array
+    before a closing mark, a line with anything behind its value no longer gives
+    two elements that end in the mark.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def single_value(wrapped: Column) -> Column:
+    """The ``VARIANT`` in the result of :func:`parsed`; null unless the line was exactly one value."""
+    closed = F.try_variant_get(wrapped, "$[1]", "string") == END_MARK
+    return F.when(closed & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def line_status(text: Column, value: Column) -> Column:
@@ -40,8 +54,7 @@ def line_status(text: Column, value: Column) -> Column:
     return (
         F.when(text == "", F.lit("blank"))
         .when(value.isNull(), F.lit("not_json"))
-        .when(starts & text.endswith("}"), F.lit("object"))
-        .when(starts, F.lit("not_json"))
+        .when(starts, F.lit("object"))
         .otherwise(F.lit("not_object"))
     )
 
@@ -97,19 +110,19 @@ def seconds_value(v: Column, k: Column) -> Column:
     """:func:`watch_seconds_field` for a variant ``v`` of kind ``k``."""
     return (
         F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        .when(k.startswith("DECIMAL"), F.try_variant_get(v, "$", "decimal(38,18)").try_cast("bigint"))
+        .when(k.startswith("DECIMAL"), integer_text(F.try_variant_get(v, "$", "string")))
         .when(k == "DOUBLE", F.try_variant_get(v, "$", "double").try_cast("bigint"))
         .when(k == "STRING", integer_text(F.variant_get(v, "$", "string")))
         .cast("bigint")
     )
 
 
-def raw_text_field(line: Column, value: Column, key: str) -> Column:
+def raw_text_field(line: Column, value: Column, key: str, plain: Column) -> Column:
     """A top-level field as text: strings unchanged, numbers and booleans as written.
 
-    The number is cut from the line itself and kept only when it parses to the
-    same value as the field, so the text is exactly what the client wrote
-    (``812.0``, ``1e+30``).  Objects and arrays give their JSON text; null or a
+    ``plain`` is the field as Spark's JSON reader gives it as a string: as written,
+    but for exponents and negative zero.  Those are cut from the line itself where
+    they parse to the field's value (``1e+30``).  Objects and arrays give their JSON text; null or a
     missing key give null.
     """
     v = field(value, key)
@@ -119,7 +132,8 @@ def raw_text_field(line: Column, value: Column, key: str) -> Column:
     )
     as_json = F.to_json(v)
     same = F.to_json(F.try_parse_json(token)) == as_json
-    written = F.when((token != "") & same, token).otherwise(as_json)
+    rewritten = plain.isNull() | plain.rlike("[eE]|^-?0")
+    written = F.when(rewritten & (token != "") & same, token).otherwise(F.coalesce(plain, as_json))
     return (
         F.when(k.isNull() | (k == "VOID"), F.lit(None).cast("string"))
         .when(k == "STRING", F.variant_get(v, "$", "string"))

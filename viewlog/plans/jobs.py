@@ -72,7 +72,7 @@ def quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "quarantine")
     bad = delivery.quarantine_corrupt_lines(read_view_log_lines(spark, data_dir))
     write_partitions(bad, root, "run_date")
-    return spark.read.parquet(root).select("run_date", "source_file", "line_no", "line", "reason")
+    return read_partitioned(spark, root, bad.schema)
 
 
 def stage_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,7 @@ def stage_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "staging")
     staged = delivery.stage_records(read_view_log_lines(spark, data_dir))
     write_partitions(staged, root, "run_date")
-    cols = ["run_date", "source_file", "line_no", "user_id", "title_id", "watch_time_sec",
-            "device", "country", "ts", "corrupt_record"]
-    return spark.read.parquet(root).select(*cols)
+    return read_partitioned(spark, root, staged.schema)
 
 
 def ts_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +121,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = quality.quality_report(read_view_events(spark, data_dir), rules)
     root = new_work_dir(spark, "quality-report")
     write_partitions(report, root, "run_date")
-    return spark.read.parquet(root).select(
-        "run_date", "rule_id", "check_name", "column_name", "observed", "threshold", "passed"
-    )
+    return read_partitioned(spark, root, report.schema)
 
 
 # Daily pipeline ----------------------------------------------------------
