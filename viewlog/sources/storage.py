@@ -114,7 +114,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def save_catalog_table(df: DataFrame, name: str, path: str, partition_by: str = "run_date") -> None:
     """Create or replace a catalog table ``name`` stored at ``path``, partitioned for pruning."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .format("parquet")
         .partitionBy(partition_by)
         .option("path", path)

@@ -12,14 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlog.operators.delivery import classify_lines
 from viewlog.plans.daily import CLEAN_LINE_COLUMNS, clean_lines
-from viewlog.sources.storage import path_exists
+from viewlog.sources.storage import path_exists, read_partitioned
 from viewlog.sources.tables import CLEAN_LINE_SCHEMA
 
 QUARANTINE_COLUMNS = ("run_date", "source_file", "line_no", "line", "reason")
+QUARANTINE_SCHEMA = T.StructType.fromDDL(
+    "run_date date, source_file string, line_no long, line string, reason string"
+)
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -30,6 +34,7 @@ def _paths(root: str) -> dict[str, str]:
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+        .hint("rebalance", "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "ingest_batch")
@@ -72,5 +77,4 @@ def read_clean_table(spark: SparkSession, root: str) -> DataFrame:
 
 def read_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     """The corrupt lines diverted by the stream."""
-    path = _paths(root)["quarantine"]
-    return spark.read.option("basePath", path).parquet(path).select(*QUARANTINE_COLUMNS)
+    return read_partitioned(spark, _paths(root)["quarantine"], QUARANTINE_SCHEMA)
