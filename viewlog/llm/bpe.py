@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKAHEAD = 3
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 1_024
+#: Rows and bytes that a Python worker gets at a time; texts and ids of a batch are in memory together.
+BATCH_ROWS, BATCH_BYTES = 1_000, 8 << 20
 
 _SPLIT = regex.compile(PATTERN)
 
@@ -123,7 +125,12 @@ def encode(
     A text of one chunk needs no stitching and is encoded where it lies.  The
     chunks of longer ones are spread over the cluster for pre-tokenising, then
     one row per text gathers them and encodes the pieces.
+
+    Sets the session's Arrow batches to ``BATCH_ROWS`` and ``BATCH_BYTES``, so that
+    memory stays bounded where texts are long.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     @F.pandas_udf("array<int>")
     def encode_text(texts: pd.Series) -> pd.Series:
