@@ -186,7 +186,8 @@ def capture_runs(archives: DataFrame, folder: str) -> DataFrame:
                 frame = pd.DataFrame(rows, columns=[c.split()[0] for c in CAPTURE.split(", ")])
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return archives.repartition("archive").mapInPandas(index, CAPTURE)
+    tasks = max(1, min(archives.count(), 10_000))  # a given number isn't merged into fewer, however short the names
+    return archives.repartition(tasks, "archive").mapInPandas(index, CAPTURE)
 
 
 def _order(capture: tuple) -> tuple:
