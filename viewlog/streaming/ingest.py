@@ -21,8 +21,9 @@ from viewlog.sources.storage import path_exists, read_partitioned
 from viewlog.sources.tables import CLEAN_LINE_SCHEMA
 
 QUARANTINE_COLUMNS = ("run_date", "source_file", "line_no", "line", "reason")
-QUARANTINE_SCHEMA = T.StructType.fromDDL(
-    "run_date date, source_file string, line_no long, line string, reason string"
+QUARANTINE_SCHEMA = (
+    T.StructType().add("run_date", "date").add("source_file", "string").add("line_no", "long")
+    .add("line", "string").add("reason", "string")
 )
 
 
