@@ -22,6 +22,9 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # A JSON string that holds a plain decimal number: sign, digits, fraction.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
+# The same with an exponent.
+SCIENTIFIC_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
+
 # Closes the array that a line is wrapped in, to see that the line is one value and no more.
 END_MARK = "end of line"
 
@@ -96,6 +99,17 @@ def integer_text(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), whole.try_cast("bigint"))
 
 
+def number_text_seconds(text: Column | str) -> Column:
+    """Seconds as a 64-bit integer from a number as JSON writes it, exponents included.
+
+    Truncated toward zero; null for other text and beyond the 64-bit range.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    # 20 digits before the point hold every 64-bit integer.
+    scientific = F.when(text.rlike(SCIENTIFIC_NUMBER), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    return F.coalesce(integer_text(text), scientific)
+
+
 def watch_seconds_field(value: Column, key: str = "watch_time_sec") -> Column:
     """Seconds as a 64-bit integer from a JSON number or a numeric JSON string.
 
@@ -121,7 +135,7 @@ def raw_text_field(line: Column, value: Column, key: str, plain: Column) -> Colu
     """A top-level field as text: strings unchanged, numbers and booleans as written.
 
     ``plain`` is the field as Spark's JSON reader gives it as a string: as written,
-    but for exponents and negative zero.  Those are cut from the line itself where
+    but for exponents, negative zero and more digits than a double holds.  Those are cut from the line itself where
     they parse to the field's value (``1e+30``).  Objects and arrays give their JSON text; null or a
     missing key give null.
     """
@@ -132,7 +146,7 @@ def raw_text_field(line: Column, value: Column, key: str, plain: Column) -> Colu
     )
     as_json = F.to_json(v)
     same = F.to_json(F.try_parse_json(token)) == as_json
-    rewritten = plain.isNull() | plain.rlike("[eE]|^-?0")
+    rewritten = plain.isNull() | plain.rlike("[eE]|^-?0") | ~F.contains(line, plain)
     written = F.when(rewritten & (token != "") & same, token).otherwise(F.coalesce(plain, as_json))
     return (
         F.when(k.isNull() | (k == "VOID"), F.lit(None).cast("string"))

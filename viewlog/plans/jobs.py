@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog.operators import clean, delivery, metrics, quality
-from viewlog.plans import daily, tables
+from viewlog.plans import daily, staging, tables
 from viewlog.plans.reports import clean_view_events
 from viewlog.sources.storage import read_partitioned, read_range, write_partitions
 from viewlog.sources.tables import (
@@ -83,6 +83,20 @@ def stage_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, root, staged.schema)
 
 
+def clean_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every raw record, then build the clean table from the staging table."""
+    root = new_work_dir(spark, "staged-pipeline")
+    staged = staging.stage_lines(spark, read_view_log_lines(spark, data_dir), root)
+    return staging.clean_from_staging(spark, staged, root)
+
+
+def quality_gated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of every run date whose staged records pass the enabled rules."""
+    rules = quality.enabled_rules(read_quality_rules(spark, data_dir), *quality.GATE_CHECKS)
+    lines = read_view_log_lines(spark, data_dir)
+    return staging.quality_gated_runs(spark, lines, rules, new_work_dir(spark, "gated-runs"))
+
+
 def ts_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staged events without a readable event date to a quarantine table."""
     root = new_work_dir(spark, "ts-quarantine")

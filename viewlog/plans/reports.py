@@ -135,6 +135,14 @@ def title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_similarity(clean_view_events(spark, data_dir))
 
 
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.session_lengths(clean_view_events(spark, data_dir))
+
+
+def title_affinity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.title_affinity_by_country(clean_view_events(spark, data_dir))
+
+
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_stats(clean_view_events(spark, data_dir))
 
