@@ -11,7 +11,7 @@ roll-up that needs ``dau`` is computed from events, never by summing stored
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.operators.clean import CLEAN_EVENTS_SQL
@@ -79,6 +79,25 @@ def read_metrics_range(store: DataFrame, start, end) -> DataFrame:
     return store.where(F.col("run_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def delivery_volume_drift(clean: DataFrame, window: int = 7) -> DataFrame:
+    """Events of each run date, country and device against the mean of the days before.
+
+    Every calendar day between the first and the last run date has a row for every
+    group, so a missing feed shows as 0 events and counts as such in later means.
+    """
+    counts = clean.groupBy("run_date", "country", "device").agg(event_count())
+    first, last = counts.agg(F.min("run_date")).scalar(), counts.agg(F.max("run_date")).scalar()
+    groups = counts.select("country", "device").distinct()
+    every_day = groups.withColumn("run_date", F.explode(F.sequence(first, last)))
+    before = Window.partitionBy("country", "device").orderBy("run_date").rowsBetween(-window, -1)
+    return (
+        every_day.join(counts, ["run_date", "country", "device"], "left")
+        .fillna(0, "events")
+        .withColumn("usual_events", F.avg("events").over(before))
+        .withColumn("ratio", F.when(F.col("usual_events") > 0, F.col("events") / F.col("usual_events")))
+    )
+
+
 def metrics_reconciliation(store: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Every group that differs between stored and recomputed metrics.
 
@@ -231,3 +250,14 @@ FROM ({CLEAN_EVENTS_SQL}) c
 WHERE event_date IS NOT NULL AND run_date - event_date <= 2
 GROUP BY event_date, country, device
 """
+
+DELIVERY_VOLUME_DRIFT_SQL = f"""
+WITH c AS (SELECT run_date, country, device, COUNT(*) AS events FROM ({CLEAN_EVENTS_SQL}) c GROUP BY 1, 2, 3),
+  d AS (SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM c),
+  g AS (SELECT DISTINCT country, device FROM c),
+  e AS (SELECT d.run_date, g.country, g.device, coalesce(c.events, 0) AS events
+        FROM d CROSS JOIN g LEFT JOIN c ON c.run_date = d.run_date AND c.country = g.country AND c.device = g.device),
+  u AS (SELECT *, avg(events) OVER (PARTITION BY country, device ORDER BY run_date
+                                    ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_events FROM e)
+SELECT *, CASE WHEN usual_events > 0 THEN events / usual_events END AS ratio FROM u
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlog.operators import approximate, audience, clean, distribution, metrics, retention, titles, users
-from viewlog.sources.tables import read_metrics_store, read_view_events
+from viewlog.sources.tables import read_metrics_store, read_title_catalog, read_view_events
 
 # As-of date of the feature and churn reports: the last run date of the logs.
 REPORT_AS_OF = "2025-10-31"
@@ -143,6 +143,14 @@ def title_affinity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_affinity_by_country(clean_view_events(spark, data_dir))
 
 
+def watch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.watch_completion(clean_view_events(spark, data_dir), read_title_catalog(spark, data_dir))
+
+
+def delivery_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.delivery_volume_drift(clean_view_events(spark, data_dir))
+
+
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_stats(clean_view_events(spark, data_dir))
 

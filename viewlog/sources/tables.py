@@ -61,6 +61,14 @@ METRICS_SCHEMA = T.StructType(
     ]
 )
 
+TITLE_CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("title_id", T.StringType()),
+        T.StructField("runtime_sec", T.LongType()),
+        T.StructField("genre", T.StringType()),
+    ]
+)
+
 QUALITY_RULES_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),
@@ -78,6 +86,7 @@ _SCHEMAS = {
     "view_log_lines": VIEW_LOG_LINES_SCHEMA,
     "metrics_store": METRICS_SCHEMA,
     "quality_rules": QUALITY_RULES_SCHEMA,
+    "title_catalog": TITLE_CATALOG_SCHEMA,
 }
 
 
@@ -106,6 +115,11 @@ def read_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metrics_store")
 
 
+def read_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime and genre per title."""
+    return read_table(spark, data_dir, "title_catalog")
+
+
 def read_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality rule definitions."""
     return read_table(spark, data_dir, "quality_rules")
