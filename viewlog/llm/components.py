@@ -1,11 +1,28 @@
-"""Connected components of a table of links, and splitting of large groups into bounded ones."""
+"""Connected components of a table of links, and aggregates over groups of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_group_values(rows: DataFrame, group: str, total: int, **values: Column) -> DataFrame:
+    """``rows`` with each of ``values``, an aggregate over all rows of equal ``group``, as a column.
+
+    ``rows`` has ``total`` rows at most.  A group that holds over a thousandth of
+    them never meets in one task: there are fewer than a thousand such groups, so
+    their values are sent to every task and their rows stay spread.
+    """
+    named = [value.alias(name) for name, value in values.items()]
+    large = rows.groupBy(group).agg(F.count("*").alias("_rows"), F.struct(*named).alias("_large"))
+    large = large.where(F.col("_rows") > total / 1000).drop("_rows")
+    spread = F.when(F.col("_large").isNotNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(1000)))
+    within = Window.partitionBy(group, spread)
+    return rows.join(F.broadcast(large), group, "left").select(
+        *rows.columns, *(F.coalesce(F.col("_large")[name], value.over(within)).alias(name) for name, value in values.items())
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (columns ``a`` and ``b``, long) can reach.
 
@@ -16,42 +33,20 @@ def components(links: DataFrame) -> DataFrame:
     no more than the last one.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    links, seen = links.checkpoint(), None
-    while True:
+    links, before = links.checkpoint(), None
+    state = F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    while (now := links.agg(*state).first()) != before:
         both = links.unionAll(links.select("b", "a"))
-        least = F.least("a", F.min("b").over(Window.partitionBy("a")))
-        larger = both.select("a", "b", least.alias("m")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.where("a > b").distinct()
-        least = F.min("b").over(Window.partitionBy("a"))
-        smaller = larger.select("a", "b", least.alias("m"))
+        larger = (
+            with_group_values(both, "a", 2 * now[0], least=F.min("b")).where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).where("a > b").distinct()
+        )
+        smaller = with_group_values(larger, "a", 2 * now[0], least=F.min("b"))
         links = (
-            smaller.select("a", F.col("m").alias("b")).unionAll(smaller.select(F.col("b").alias("a"), F.col("m").alias("b")))
+            smaller.selectExpr("inline(array(struct(a, least as b), struct(b as a, least as b)))")
             .where("a > b").distinct().checkpoint()
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
+        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
-
-
-def bounded_groups(members: DataFrame, group: str, member: str, limit: int) -> DataFrame:
-    """``members`` dealt to groups of about ``2 * limit`` rows in which every two members of a group still meet.
-
-    Rows of groups with one member go.  A larger group is cut into blocks, and each
-    pair of blocks becomes a group of its own, named by the new columns ``left``
-    and ``right``.
-    """
-    sized = members.withColumn("blocks", F.count("*").over(Window.partitionBy(group))).where("blocks > 1")
-    sized = sized.withColumn("blocks", F.ceil(F.col("blocks") / limit).cast("int"))
-    block = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("left"), F.greatest("block", other).alias("right")),
-    )
-    return (
-        sized.withColumn("block", block).withColumn("pair", F.explode(pairs))
-        .select(*members.columns, "pair.left", "pair.right")
-    )

@@ -13,7 +13,8 @@
 With 32 bands of 4 samples, a pair at similarity 0.8 is missed with a probability
 of 5 in 100 million, and a sketch is rejected only where a similarity of 0.8 would
 show so many differing samples once in a billion pairs.
-Large groups are compared block by block; no pair is ever a row of a table.
+Large groups are compared block by block, and what is connected already is not
+compared again; no pair is ever a row of a table.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.llm.components import bounded_groups, components
+from viewlog.llm.components import components, with_group_values
 from viewlog.sources.workspace import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -188,6 +189,50 @@ def _linked(threshold_percent: int) -> Callable[[pd.DataFrame], Iterator[tuple[i
     return connect
 
 
+def _connected(
+    members: DataFrame, group: str, total: int, limit: int, folder: str,
+    describe: Callable[[DataFrame], DataFrame], connect: Callable[[pd.DataFrame], Iterator[tuple[int, int]]],
+) -> DataFrame:
+    """``node`` and ``component`` of the classes that ``connect`` links within groups.
+
+    ``members`` has up to ``total`` rows with ``group`` and ``class_no``;
+    ``describe`` adds what ``connect`` compares.  A group is cut into blocks of
+    about ``limit`` members, and its first member joins every block.  Whatever
+    hangs together with that one is connected, so only the rest of a large group
+    then meets all blocks: the work on a group of near copies grows with its size,
+    not with the square of it.
+    """
+    spark = members.sparkSession
+    block = F.pmod(F.xxhash64("class_no"), F.col("blocks")).cast("int")
+    (
+        with_group_values(members, group, total, size=F.count("*"), first=F.min("class_no")).where("size > 1")
+        .withColumn("blocks", F.ceil(F.col("size") / limit).cast("int")).withColumn("block", block).drop("size")
+        .write.parquet(f"{folder}/blocks")
+    )
+    dealt = spark.read.parquet(f"{folder}/blocks")
+    joined = F.expr("explode(if(class_no = first, sequence(0, blocks - 1), array(block)))")
+    own = dealt.select(*members.columns, joined.alias("block"))
+    found = components(_links(describe(own), [group, "block"], connect))
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    parts = found.select(F.col("node").alias("class_no"), F.col("component").alias("part"))
+    large = large.join(parts, "class_no", "left").withColumn("part", F.coalesce("part", "class_no"))
+    large = with_group_values(large, group, total, main=F.max(F.when(F.expr("class_no = first"), F.col("part"))))
+    large = with_group_values(large, group, total, apart=F.count_if(F.expr("part != main"))).where("apart > 0")
+    large.withColumn("rests", F.ceil(F.col("apart") / limit).cast("int")).write.parquet(f"{folder}/apart")
+    large = spark.read.parquet(f"{folder}/apart")
+    if large.isEmpty():
+        return found
+    rest = F.pmod(F.xxhash64("class_no"), F.col("rests")).cast("int").alias("rest")
+    meeting = large.where("part != main").select(
+        *members.columns, rest, F.expr("explode(sequence(0, blocks - 1))").alias("block")
+    ).unionByName(large.select(*members.columns, F.expr("explode(sequence(0, rests - 1))").alias("rest"), "block"))
+    more = _links(describe(meeting), [group, "rest", "block"], connect)
+    return components(more.unionAll(found.select("node", "component")))
+
+
 def find_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
     threshold_percent: int = THRESHOLD_PERCENT, block: int = BLOCK,
@@ -229,9 +274,12 @@ def find_groups(
     )
     classes = spark.read.parquet(f"{folder}/classes")
 
-    in_bands = bounded_groups(classes.select("class_no", F.explode("bands").alias("band")), "band", "class_no", block)
-    candidates = in_bands.join(classes.select("class_no", "sketch"), "class_no")
-    clusters = components(_links(candidates, ["band", "left", "right"], _plausible))
+    in_bands = classes.select("class_no", F.explode("bands").alias("band"))
+    sketches = classes.select("class_no", "sketch")
+    clusters = _connected(
+        in_bands, "band", BANDS * classes.count(), block, f"{folder}/bands",
+        lambda members: members.join(sketches, "class_no"), _plausible,
+    )
     clusters.join(classes.select(F.col("class_no").alias("node"), "lowest", "digest"), "node").write.parquet(
         f"{folder}/clusters"
     )
@@ -248,10 +296,10 @@ def find_groups(
         wanted = F.broadcast(wanted)
     texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
     full = texts.mapInPandas(sets, "digest binary, shingles binary").dropDuplicates(["digest"])
-    members = bounded_groups(
-        clusters.select("component", F.col("node").alias("class_no"), "digest"), "component", "class_no", block // 2
-    ).join(full, "digest")
-    links = components(_links(members, ["component", "left", "right"], _linked(threshold_percent)))
+    links = _connected(
+        clusters.select("component", F.col("node").alias("class_no"), "digest"), "component", clusters.count(),
+        block // 2, f"{folder}/sets", lambda members: members.join(full, "digest"), _linked(threshold_percent),
+    )
     groups = links.join(classes.select(F.col("class_no").alias("node"), "digest", "lowest"), "node")
     lowest = groups.groupBy("component").agg(F.min("lowest").alias("lowest"))
     named = (
