@@ -4,21 +4,24 @@ Spark's checkpoint assigns every input file to exactly one micro-batch id and
 re-runs an unfinished batch with the same input after a restart.  Each batch
 turns its rows into a *partial*: a small pre-aggregate that can be merged
 with any other batch's partial (counts, sums, per-user keys for exact
-distinct counts).  The partial is written under ``batch_id=<id>`` with dynamic
-partition overwrite, so a re-run batch replaces its own output and nothing
-is counted twice.
+distinct counts).  A re-run batch replaces its own output, so nothing is
+counted twice.
 
-The report table is then refreshed only for the partition values the batch
-touched (run dates, event dates or user buckets): their partials are read
-back with partition pruning, merged, and replace those result partitions.
-A batch's cost therefore depends on the data it touches, not on the whole
-history.
+Partials are merged as they pile up: every second batch also takes in the one
+before it, every fourth the last four, and so on.  After ``n`` batches, all
+rows so far therefore stand in at most ``log2(n) + 1`` folders
+(:func:`covering`), and no older folder is ever listed or read.
+
+The report table is refreshed only for the partition values the batch touched
+(run dates, event dates or user buckets): their partials are merged and
+replace those result partitions.  A batch of user-keyed rows usually touches
+every bucket, and then costs as much as reading the merged partials once.
 
 Layout under the job root::
 
-    <root>/checkpoint/                   Spark's offsets, commits and state
-    <root>/state/<part>=V/batch_id=N/    partials
-    <root>/result/<part>=V/              the report, kept current
+    <root>/checkpoint/                     Spark's offsets, commits and state
+    <root>/partials/batch_id=N/<part>=V/   partials
+    <root>/result/<part>=V/                the report, kept current
 """
 
 from __future__ import annotations
@@ -49,7 +52,9 @@ class IncrementalReport:
     ``partial`` maps a batch of input rows to mergeable rows that carry the
     partition column ``part``; ``final`` maps the partials of some partition
     values to the report rows of exactly those values (also carrying
-    ``part``).  ``result_schema`` is the schema of the stored report and
+    ``part``).  Partials of equal ``keys`` can be merged: their other columns are
+    summed up, or combined as ``combine`` says (``min`` or ``max``).
+    ``result_schema`` is the schema of the stored report and
     ``columns`` the columns it is read back with.  ``outputs`` are extra
     per-batch side tables, name -> (function of the batch, partition
     column), stored like partials.
@@ -61,12 +66,14 @@ class IncrementalReport:
     final: Callable[[DataFrame], DataFrame]
     result_schema: T.StructType
     columns: tuple[str, ...]
+    keys: tuple[str, ...]
+    combine: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = field(default_factory=dict)
 
 
 def _paths(root: str) -> dict[str, str]:
     r = root.rstrip("/")
-    return {"checkpoint": f"{r}/checkpoint", "state": f"{r}/state", "result": f"{r}/result", "root": r}
+    return {"checkpoint": f"{r}/checkpoint", "partials": f"{r}/partials", "result": f"{r}/result", "root": r}
 
 
 def _write_batch(df: DataFrame, path: str, part: str, batch_id: int) -> None:
@@ -82,8 +89,36 @@ def _write_batch(df: DataFrame, path: str, part: str, batch_id: int) -> None:
     )
 
 
-def _batch_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+def covering(count: int) -> list[int]:
+    """Ids of the batches whose stored partials together hold the first ``count`` batches, each once."""
+    ids = []
+    while count:
+        ids.append(count - 1)
+        count &= count - 1
+    return ids
+
+
+def _read_partials(spark: SparkSession, root: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+    base = _paths(root)["partials"]
+    return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/batch_id={i}" for i in ids))
+
+
+def _store_partial(spark: SparkSession, report: IncrementalReport, root: str, batch: DataFrame, batch_id: int) -> T.StructType:
+    """Write the batch's partial, merged with the earlier ones that it takes in; column ``fresh`` marks its own rows."""
+    partial = report.partial(batch).withColumn("fresh", F.lit(True))
+    schema = partial.schema
+    start = (batch_id + 1) & batch_id
+    earlier = [i for i in covering(batch_id) if i >= start]
+    if earlier:
+        old = _read_partials(spark, root, schema, earlier).select(*schema.names).withColumn("fresh", F.lit(False))
+        combined = {"fresh": "max"} | report.combine
+        partial = partial.unionByName(old).groupBy(*report.keys).agg(*(
+            getattr(F, combined.get(c.name, "sum"))(c.name).cast(c.dataType).alias(c.name)
+            for c in schema if c.name not in report.keys
+        ))
+    path = f"{_paths(root)['partials']}/batch_id={batch_id}"
+    partial.hint("rebalance", report.part).write.mode("overwrite").partitionBy(report.part).parquet(path)
+    return schema
 
 
 def _touched_filter(values: list, part: str) -> F.Column:
@@ -97,17 +132,16 @@ def _touched_filter(values: list, part: str) -> F.Column:
 def process_batch(spark: SparkSession, report: IncrementalReport, root: str, batch: DataFrame, batch_id: int) -> None:
     """Store one batch's partial and refresh the result partitions it touched."""
     p = _paths(root)
-    partial = report.partial(batch)
-    schema = _batch_schema(partial.schema)
-    _write_batch(partial, p["state"], report.part, batch_id)
+    schema = _store_partial(spark, report, root, batch, batch_id)
     for name, (fn, part) in report.outputs.items():
         _write_batch(fn(batch), f"{p['root']}/{name}", part, batch_id)
-    state = spark.read.schema(schema).option("basePath", p["state"]).parquet(p["state"])
     # The touched values are run dates, event dates or buckets: a bounded set.
-    touched = [r[0] for r in state.where(F.col("batch_id") == batch_id).select(report.part).distinct().collect()]
+    latest = _read_partials(spark, root, schema, [batch_id])
+    touched = [r[0] for r in latest.where("fresh").select(report.part).distinct().collect()]
     if not touched:
         return
-    merged = report.final(state.where(_touched_filter(touched, report.part)).drop("batch_id"))
+    state = _read_partials(spark, root, schema, covering(batch_id + 1)).select(*schema.names).drop("fresh")
+    merged = report.final(state.where(_touched_filter(touched, report.part)))
     (
         merged.hint("rebalance", report.part)
         .write.mode("overwrite")

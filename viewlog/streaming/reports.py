@@ -47,7 +47,8 @@ def _metrics_final(state: DataFrame) -> DataFrame:
 def daily_metrics_report() -> IncrementalReport:
     """Daily metrics by run date, event date, country and device."""
     return IncrementalReport(
-        "daily_metrics", "run_date", _metrics_partial, _metrics_final, METRICS_SCHEMA, METRIC_COLUMNS
+        "daily_metrics", "run_date", _metrics_partial, _metrics_final, METRICS_SCHEMA, METRIC_COLUMNS,
+        ("run_date", "event_date", "country", "device", "user_id"),
     )
 
 
@@ -96,7 +97,7 @@ def late_bounded_metrics_report(allowed_lateness: int = 2) -> IncrementalReport:
     )
     return IncrementalReport(
         "late_bounded_metrics", "event_date", partial, final, schema, tuple(schema.names),
-        {"dropped": (dropped, "run_date")},
+        ("event_date", "country", "device", "user_id"), outputs={"dropped": (dropped, "run_date")},
     )
 
 
@@ -134,7 +135,8 @@ def delivery_monitor_report() -> IncrementalReport:
         ("corrupt_lines", _LONG), ("corrupt_share", _DOUBLE), ("redelivered_rows", _LONG),
     )
     return IncrementalReport(
-        "delivery_monitor", "run_date", _delivery_partial, _delivery_final, schema, tuple(schema.names)
+        "delivery_monitor", "run_date", _delivery_partial, _delivery_final, schema, tuple(schema.names),
+        ("run_date", "source_file", "line_no"), {"status": "max"},
     )
 
 
@@ -157,7 +159,7 @@ def quality_monitor_report(rules: list[quality.Rule]) -> IncrementalReport:
         ("run_date", _DATE), ("rule_id", _LONG), ("check_name", _STR), ("column_name", _STR),
         ("observed", _DOUBLE), ("threshold", _DOUBLE), ("passed", T.BooleanType()),
     )
-    return IncrementalReport("quality_monitor", "run_date", partial, final, schema, tuple(schema.names))
+    return IncrementalReport("quality_monitor", "run_date", partial, final, schema, tuple(schema.names), ("run_date",))
 
 
 # First-seen users -------------------------------------------------------
@@ -190,7 +192,10 @@ def first_seen_users_report() -> IncrementalReport:
         ("user_id", _STR), ("first_run_date", _DATE), ("first_event_date", _DATE),
         ("last_event_date", _DATE), ("active_runs", _LONG), ("bucket", _INT),
     )
-    return IncrementalReport("first_seen_users", "bucket", partial, final, schema, tuple(schema.names[:-1]))
+    return IncrementalReport(
+        "first_seen_users", "bucket", partial, final, schema, tuple(schema.names[:-1]),
+        ("bucket", "user_id", "run_date"), {"lo": "min", "hi": "max"},
+    )
 
 
 # Top titles per event date ---------------------------------------------
@@ -224,7 +229,9 @@ def top_titles_report(n: int = 10) -> IncrementalReport:
         ("event_date", _DATE), ("title_id", _STR), ("events", _LONG), ("viewers", _LONG),
         ("total_watch_sec", _LONG), ("title_rank", _INT),
     )
-    return IncrementalReport("top_titles", "event_date", partial, final, schema, tuple(schema.names))
+    return IncrementalReport(
+        "top_titles", "event_date", partial, final, schema, tuple(schema.names), ("event_date", "title_id", "user_id")
+    )
 
 
 # User statistics --------------------------------------------------------
@@ -257,4 +264,7 @@ def user_stats_report() -> IncrementalReport:
         ("distinct_titles", _LONG), ("active_days", _LONG), ("first_date", _DATE), ("last_date", _DATE),
         ("bucket", _INT),
     )
-    return IncrementalReport("user_stats", "bucket", partial, final, schema, tuple(schema.names[:-1]))
+    return IncrementalReport(
+        "user_stats", "bucket", partial, final, schema, tuple(schema.names[:-1]),
+        ("bucket", "user_id", "event_date", "title_id"),
+    )
