@@ -158,3 +158,34 @@ def test_device_watch_share(spark):
         (D(2025, 9, 4), "KR", "tv", 150, 1, 1.0),
         (D(2025, 9, 4), "US", "web", 600, 2, 1.0),
     ]
+
+
+def test_returning_and_leaving_users(spark):
+    assert rows(audience.reactivated_users(clean(spark), gap=1)) == [
+        (D(2025, 9, 1), "new", 2),
+        (D(2025, 9, 2), "continuing", 1),
+        (D(2025, 9, 2), "new", 1),
+        (D(2025, 9, 4), "new", 1),
+        (D(2025, 9, 4), "reactivated", 2),
+    ]
+    left = audience.churned_users(clean(spark), D(2025, 9, 4), idle_days=2)
+    assert rows(left) == [("u_1", D(2025, 9, 1), D(2025, 9, 2), 2, 3, 500)]
+    left = audience.churned_users(clean(spark), D(2025, 9, 3), idle_days=2)
+    assert rows(left) == [("u_2", D(2025, 9, 1), D(2025, 9, 1), 2, 1, 200)]
+
+
+def test_title_trend_and_reach(spark):
+    assert rows(titles.title_daily_trend(clean(spark))) == [
+        (D(2025, 9, 1), "t_00001", 2, 2, None),
+        (D(2025, 9, 1), "t_00002", 1, 1, None),
+        (D(2025, 9, 2), "t_00001", 1, 1, -1),
+        (D(2025, 9, 2), "t_00002", 1, 1, 0),
+        (D(2025, 9, 4), "t_00002", 1, 1, None),
+        (D(2025, 9, 4), "t_00003", 2, 2, None),
+    ]
+    assert rows(titles.title_reach_by_country(clean(spark))) == [
+        ("KR", "t_00001", 1, 2, 0.5),
+        ("KR", "t_00002", 2, 2, 1.0),
+        ("US", "t_00001", 1, 2, 0.5),
+        ("US", "t_00003", 2, 2, 1.0),
+    ]
