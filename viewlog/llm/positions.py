@@ -1,0 +1,39 @@
+"""Gapless positions of rows within their groups, for groups of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def write_numbered(rows: DataFrame, group: str, order: list[str], folder: str) -> DataFrame:
+    """Writes ``rows`` below ``folder`` and returns them with ``position`` and ``group_rows``.
+
+    ``position`` counts from 0 within each value of ``group``, which is never null,
+    in the order of ``order`` (nulls first); rows equal in it follow one another in
+    any order.  ``group_rows`` is the number of rows of the group.
+
+    The rows are written in order, each file holding a range of them.  A row's place
+    in its file is known to Spark's reader, so only one number per file and group is
+    summed up, and a group that holds most rows still is spread over many tasks.
+    """
+    spark = rows.sparkSession
+    rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    task = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.partitionBy(group).orderBy(task, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        stored.groupBy("_file", group).agg(F.min("_row").alias("_start"), F.count("*").alias("_count"))
+        .select(
+            "_file", group,
+            (F.coalesce(F.sum("_count").over(earlier), F.lit(0)) - F.col("_start")).alias("_shift"),
+            F.sum("_count").over(Window.partitionBy(group)).alias("group_rows"),
+        )
+    )
+    # Read back from files, the ranges have a known size, by which Spark decides how to join them.
+    ranges.write.parquet(f"{folder}/ranges")
+    ranges = spark.read.schema(ranges.schema).parquet(f"{folder}/ranges")
+    numbered = stored.join(ranges, ["_file", group])
+    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("position"), "group_rows")

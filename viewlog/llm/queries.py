@@ -14,6 +14,7 @@ from viewlog.llm import (
     near_duplicates,
     pii,
     quality,
+    sharding,
     token_counts,
     toxicity,
     urls,
@@ -165,3 +166,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by sign bits, of every fiftieth vector."""
     vectors = _table(spark, data_dir, "embeddings")
     return hamming.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+#: Shards that documents are dealt to.
+SHARDS = 8
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document and its slot there, and the shard it would have if there were one more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    grown = sharding.place("doc_id", sharding.even_cluster(SHARDS + 1))["shard"]
+    placed = sharding.write_shards(docs, "doc_id", sharding.even_cluster(SHARDS), new_work_dir(spark, "shards"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
+        grown.cast("int").alias("grown_shard"), "region", "rack",
+    )
