@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog.operators import clean, delivery, metrics, quality
-from viewlog.plans import daily, staging, tables
+from viewlog.plans import daily, erasure, staging, tables
 from viewlog.plans.reports import clean_view_events
 from viewlog.sources.storage import read_partitioned, read_range, write_partitions
 from viewlog.sources.tables import (
@@ -29,6 +29,9 @@ from viewlog.sources.workspace import new_work_dir
 # Run dates read back by the range reports: the last RANGE_DAYS run dates.
 RANGE_DAYS = 7
 
+# Users whose erasure the erasure job carries out.
+ERASED_USERS = ("u_7", "u_1007")
+
 # Catalog table created by the table-loading job.
 EVENTS_TABLE = "viewing_events"
 
@@ -202,6 +205,15 @@ def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.user_first_seen_upsert(spark, clean_view_events(spark, data_dir), root)
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all clean events and their metrics, then erase ERASED_USERS from both."""
+    root = new_work_dir(spark, "erasure")
+    write_partitions(clean_view_events(spark, data_dir), f"{root}/clean", "run_date")
+    stored = read_partitioned(spark, f"{root}/clean", CLEAN_SCHEMA)
+    write_partitions(metrics.daily_metrics(stored), f"{root}/metrics", "run_date")
+    return erasure.erase_users(spark, root, ERASED_USERS)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, with the same parameters.
 ROW_COUNT_CHECK_SQL = """
 SELECT (SELECT max(run_date) FROM view_events) AS run_date, COUNT(*) AS row_count,
@@ -237,3 +249,5 @@ SELECT user_id, min(run_date) AS first_run_date, arg_min(lo, run_date) AS first_
        max(hi) AS last_event_date, COUNT(*) AS active_runs
 FROM pr GROUP BY 1
 """
+
+ERASE_USERS_SQL = erasure.erase_users_sql(ERASED_USERS)

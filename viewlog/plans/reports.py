@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlog.operators import approximate, audience, clean, distribution, metrics, retention, titles, users
+from viewlog.operators import approximate, audience, clean, concurrency, distribution, metrics, retention, titles, users
 from viewlog.sources.tables import read_metrics_store, read_title_catalog, read_view_events
 
 # As-of date of the feature and churn reports: the last run date of the logs.
@@ -42,6 +42,10 @@ def restated_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.restated_daily_metrics(clean_view_events(spark, data_dir))
 
 
+def peak_concurrent_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_viewings(clean_view_events(spark, data_dir))
+
+
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.late_arrivals_report(clean_view_events(spark, data_dir))
 
