@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog.operators import clean, delivery, metrics, quality
-from viewlog.plans import daily, erasure, staging, tables
+from viewlog.plans import daily, erasure, staging, summaries, tables, viewer_store
 from viewlog.plans.reports import clean_view_events
+from viewlog.sources import log_files
 from viewlog.sources.storage import read_partitioned, read_range, write_partitions
 from viewlog.sources.tables import (
     CLEAN_SCHEMA,
@@ -57,6 +58,13 @@ def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.dedupe_redelivered_lines(read_view_log_lines(spark, data_dir))
 
 
+def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw log files, then read every line back with its file and true line number."""
+    work_dir = new_work_dir(spark, "log-files")
+    log_files.write_log_files(read_view_log_lines(spark, data_dir), f"{work_dir}/raw", f"{work_dir}/written")
+    return log_files.read_log_files(spark, f"{work_dir}/raw", f"{work_dir}/read")
+
+
 def corrupt_line_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.corrupt_line_rate(read_view_log_lines(spark, data_dir))
 
@@ -214,6 +222,23 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(spark, root, ERASED_USERS)
 
 
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the viewers of every run date, then count those of all days, weeks and months from the store."""
+    root = new_work_dir(spark, "viewer-store")
+    viewer_store.load_viewers(spark, clean_view_events(spark, data_dir), root, f"{root}/work")
+    return viewer_store.audience_reach(viewer_store.read_viewers(spark, root))
+
+
+def watch_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = summaries.store_watch_times(spark, clean_view_events(spark, data_dir), new_work_dir(spark, "summaries"))
+    return summaries.watch_time_drift(stored)
+
+
+def retention_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = summaries.store_day_viewers(spark, clean_view_events(spark, data_dir), new_work_dir(spark, "summaries"))
+    return summaries.retention_from_summaries(stored)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, with the same parameters.
 ROW_COUNT_CHECK_SQL = """
 SELECT (SELECT max(run_date) FROM view_events) AS run_date, COUNT(*) AS row_count,
@@ -251,3 +276,8 @@ FROM pr GROUP BY 1
 """
 
 ERASE_USERS_SQL = erasure.erase_users_sql(ERASED_USERS)
+
+READ_LOG_FILES_SQL = """
+SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS line_no, line
+FROM (SELECT DISTINCT source_file, line_no, line FROM view_log_lines) l
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from viewlog.operators.clean import CLEAN_COLUMNS, clean_events
 from viewlog.operators.delivery import parse_lines
 from viewlog.operators.metrics import METRIC_COLUMNS, daily_metrics
+from viewlog.sources.log_files import read_log_files
 from viewlog.sources.storage import (
     as_date,
     is_complete,
@@ -18,6 +19,7 @@ from viewlog.sources.storage import (
     write_partitions,
 )
 from viewlog.sources.tables import METRICS_SCHEMA, RAW_FIELDS
+from viewlog.sources.workspace import new_work_dir
 
 USER_TABLE_SCHEMA = T.StructType(
     [
@@ -68,13 +70,14 @@ def write_raw_json(events: DataFrame, run_date, raw_root: str) -> str:
 
 
 def read_raw_json(spark: SparkSession, path: str, run_date) -> DataFrame:
-    """A raw JSON Lines log as raw lines (file path and a unique position per line)."""
-    text = spark.read.text(path)
-    return text.select(
+    """A raw JSON Lines log as raw lines, each with its file, folder included, and its true line number."""
+    lines = read_log_files(spark, path, new_work_dir(spark, "raw-lines"))
+    folder = path.rstrip("/").rpartition("/")[2]
+    return lines.select(
         F.lit(as_date(run_date)).alias("run_date"),
-        F.col("_metadata.file_path").alias("source_file"),
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        F.col("value").alias("line"),
+        F.concat(F.lit(f"{folder}/"), "source_file").alias("source_file"),
+        "line_no",
+        "line",
     )
 
 
