@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlog.llm.positions import write_numbered
+from viewlog.sources.positions import write_numbered
 
 BLOCK_HEIGHT = 10
 #: ``height`` counts the levels above the leaves of a block, ``above`` those above it in its tree.

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.llm.positions import write_numbered
+from viewlog.sources.positions import write_numbered
 
 #: Weight of each shard, by region, rack and shard.  Names hold no slash.
 Cluster = dict[str, dict[str, dict[str, float]]]
