@@ -17,13 +17,12 @@ import functools
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from viewlog.llm.pretokens import PATTERN, pre_tokenise, splitter
+
 #: A pre-token may depend on this many characters behind its end.
 LOOKAHEAD = 3
 CHUNK_CHARS = 65_536
@@ -31,8 +30,6 @@ OVERLAP_CHARS = 1_024
 #: Rows and bytes that a Python worker gets at a time; texts and ids of a batch are in memory together.
 BATCH_ROWS, BATCH_BYTES = 1_000, 8 << 20
 
-_SPLIT = regex.compile(PATTERN)
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their rank, from a file of ``base64 rank`` lines."""
@@ -66,11 +63,6 @@ def join_bytes(ids: np.ndarray, path: str) -> bytes:
     return table[np.arange(ends[-1]) + np.repeat(starts[ids] - (ends - sizes), sizes)].tobytes()
 
 
-def pre_tokenise(text: str) -> list[str]:
-    """Pieces of ``text`` that are encoded separately; joined they give ``text``."""
-    return _SPLIT.findall(text)
-
-
 def cut(text: str, chunk: int, overlap: int) -> list[str]:
     """Chunks that start every ``chunk`` characters and run ``overlap`` characters into the next."""
     return [text[at : at + chunk + overlap] for at in range(0, max(len(text), 1), chunk)]
@@ -84,7 +76,7 @@ def stitch(chunks: list[str], lengths: list[np.ndarray], chunk: int) -> list[str
     the last certain boundary until it meets one of the next chunk's.
     """
     text = "".join(part[:chunk] for part in chunks)
-    certain = np.zeros(1, np.int64)
+    split, certain = splitter(text), np.zeros(1, np.int64)
     for number, (part, sizes) in enumerate(zip(chunks, lengths, strict=True)):
         start = number * chunk
         found = start + np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -99,14 +91,14 @@ def stitch(chunks: list[str], lengths: list[np.ndarray], chunk: int) -> list[str
         else:
             meet, walked, known = int(certain[-1]), [], set(found.tolist())
             while meet not in known and len(found) and meet < found[-1]:
-                meet = _SPLIT.match(text, meet).end()
+                meet = split.match(text, meet).end()
                 walked.append(meet)
         certain = np.concatenate([certain[certain < meet], np.array(walked, np.int64), found[found >= meet]])
         certain = np.unique(certain)
     if certain[-1] < len(text):
         tail = int(certain[-1])
         while tail < len(text):
-            tail = _SPLIT.match(text, tail).end()
+            tail = split.match(text, tail).end()
             certain = np.append(certain, tail)
     bounds = certain.tolist()
     return [text[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from viewlog.llm.pretokens import pre_tokenise
 from viewlog.sources.storage import path_exists
 
-#: Where byte-level BPE vocabularies part a text into pieces that are encoded separately.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 REMEMBERED_PIECES = 400_000
 CACHE = "tokenizer string, digest string, n_tokens long"
 
@@ -52,7 +51,7 @@ class ByteLevelCounter:
 
     def __call__(self, text: str) -> int:
         parts = self._special.split(text) if self._special else [text]
-        return len(parts) - 1 + sum(sum(map(self._pieces.__getitem__, PIECES.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self._pieces.__getitem__, pre_tokenise(part))) for part in parts)
 
 
 def _pieces_are_separate(tokenizer: Tokenizer) -> bool:
