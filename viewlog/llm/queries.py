@@ -67,21 +67,25 @@ def _held_out(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Toxicity model of a corpus, from the confirmed toxic texts outside the held-out quarter of the labels.
+
+    All other texts count as unlabelled, whether they have a label or not.
+    """
+    known = labels.where("toxic is not null").where(~_held_out("doc_id", 4, 2))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    confirmed = known.where("toxic = 1").select("doc_id")
+    toxic, other = docs.join(confirmed, "doc_id", "left_semi"), docs.join(confirmed, "doc_id", "left_anti")
+    # Of the toxic texts that the whole corpus should hold, the confirmed ones are not among the others.
+    share, rest, found = known.agg(F.avg("toxic")).first()[0] or 0.0, other.count(), toxic.count()
+    prior = (share * (rest + found) - found) / max(rest, 1)
+    return toxicity.fit(toxic, other, min(max(prior, 0.001), 0.9))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learned outside the held-out quarter of the labels."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where("toxic is not null")
-    known = labels.where(~_held_out("doc_id", 4, 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = bounded_sample(known.where("toxic = 1"), "doc_id", toxicity.SAMPLE_ROWS)
-    unlabelled = bounded_sample(
-        docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti"), "doc_id", toxicity.SAMPLE_ROWS
-    )
-    model = toxicity.fit(
-        docs.join(F.broadcast(toxic.select("doc_id")), "doc_id"),
-        docs.join(F.broadcast(unlabelled), "doc_id"),
-        min(max(prior, 0.001), 0.9),
-    )
+    model = toxicity_model(docs, _table(spark, data_dir, "labels"))
     score = model.score("text")
     return docs.select("doc_id", _held_out("doc_id", 4, 2).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")

@@ -127,17 +127,18 @@ def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, key: str = "doc_i
     """A model from confirmed toxic texts and unlabelled ones.
 
     ``prior`` is the share of toxic texts among the unlabelled.  Of each table
-    at most ``sample_rows`` rows are used, chosen by the hash of ``key``.  With
+    at most ``sample_rows`` texts are used, one for each ``key``, chosen by its hash.  With
     fewer than four texts on either side there is nothing to learn from, and
     the model gives every text the prior.
     """
+
+    def chosen(texts: DataFrame) -> DataFrame:
+        texts = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        keys = bounded_sample(texts.select("key").distinct(), "key", sample_rows)
+        return texts.join(F.broadcast(keys), "key").dropDuplicates(["key"])
+
     rows = (
-        bounded_sample(toxic.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", sample_rows)
-        .withColumn("toxic", F.lit(True))
-        .unionAll(
-            bounded_sample(unlabelled.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", sample_rows)
-            .withColumn("toxic", F.lit(False))
-        )
+        chosen(toxic).withColumn("toxic", F.lit(True)).unionAll(chosen(unlabelled).withColumn("toxic", F.lit(False)))
         .select("toxic", "text", (F.pmod(F.xxhash64("key", F.lit("half")), F.lit(2)) == 0).alias("counted"))
         .persist()
     )
