@@ -61,6 +61,17 @@ def test_staged_numbers_are_as_written(spark):
     assert [r.watch_time_sec for r in got] == list(texts.values())
 
 
+def test_number_kinds_follow_the_text(spark):
+    numbers = {
+        "integer": ["1", "-0", "9223372036854775808", "1" * 30, "1" * 40],
+        "fractional": ["1.0", "1e3", "1000000000000000000000.0", "1" * 40 + ".0", "1e+30", "0.5"],
+    }
+    texts = [f'{{"k":{{"{kind}{i}": 7}}, "{kind}{i}" : {number}}}' for kind, ns in numbers.items() for i, number in enumerate(ns)]
+    expected = spark.createDataFrame([], "column_name string, expected_type string")
+    found = {r.column_name: r.actual_type for r in delivery.schema_check(lines(spark, texts), expected).collect()}
+    assert found == {"k": "object"} | {f"{kind}{i}": kind for kind, ns in numbers.items() for i in range(len(ns))}
+
+
 @pytest.mark.parametrize("left", [[], ["  "]])
 def test_backfill_clears_dates_without_lines(spark, scratch, left):
     event = ['{"user_id":"u","watch_time_sec":5,"ts":"2025-09-01T10:00:00"}']

@@ -5,7 +5,9 @@ import inspect
 import pytest
 
 from tests.conftest import data_dir
+from viewlog.operators import delivery
 from viewlog.plans import jobs, reports
+from viewlog.sources.tables import read_view_log_lines
 
 
 def plan_text(df) -> str:
@@ -35,6 +37,14 @@ def test_range_read_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(run_date" in plan
 
 
+@pytest.mark.parametrize("query", [delivery.quarantine_corrupt_lines, delivery.key_drift_by_file, delivery.schema_check])
+def test_lines_are_parsed_once(spark, query):
+    lines = read_view_log_lines(spark, data_dir("sf0.001"))
+    rules = [spark.createDataFrame([], "column_name string, expected_type string")] if query is delivery.schema_check else []
+    scans = plan_text(query(lines, *rules)).count("FileScan")
+    assert plan_text(query(lines, *rules)).count("parseJson") == scans
+
+
 REPORTS = sorted(
     n
     for n, obj in vars(reports).items()

@@ -6,7 +6,8 @@ then read by exact key name.  No Python runs per line.
 A line is *blank* when it is empty after trimming white space, an *object*
 when, trimmed, it is one JSON object, *not_object* when it is valid JSON of
 another kind (number, string, array, true, false, null) and *not_json*
-otherwise.
+otherwise.  Spark parses values nested up to about a thousand levels deep;
+deeper ones count as *not_json*.
 """
 
 from __future__ import annotations
@@ -156,20 +157,30 @@ def raw_text_field(line: Column, value: Column, key: str, plain: Column) -> Colu
     )
 
 
-def json_kind(value: Column) -> Column:
-    """JSON kind of a ``VARIANT`` value.
+def _written_as_integer(value: Column, key: Column, line: Column) -> Column:
+    """Whether ``line`` has the number ``value`` under ``key`` without a fraction or exponent."""
+    pattern = F.concat(F.lit(r'"\Q'), key, F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    number = F.variant_get(value, "$", "double")
+    return F.exists(
+        F.regexp_extract_all(line, pattern, F.lit(1)),
+        lambda token: ~token.rlike("[.eE]") & (token.try_cast("double") == number),
+    )
+
+
+def json_kind(value: Column, key: Column, line: Column) -> Column:
+    """JSON kind of the ``VARIANT`` that ``line`` holds under ``key``.
 
-    One of integer, fractional, string, boolean, object, array; null for JSON
-    null.  Small whole-number decimals only arise from text with a fraction
-    (``812.0``), so they count as fractional; wider ones hold integers beyond
-    the 64-bit range.
+    One of integer (written without fraction and exponent), fractional, string,
+    boolean, object, array; null for JSON null.  Numbers that Spark keeps as a double
+    or as a wide decimal no longer tell how they were written, so the line does.
     """
     k = kind(value)
-    scale0 = F.regexp_extract(k, r"^DECIMAL\((\d+),0\)$", 1)
+    whole_digits = F.regexp_extract(k, r"^DECIMAL\((\d+),0\)$", 1)
+    unclear = (k == "DOUBLE") | ((whole_digits != "") & (whole_digits.cast("int") > 18))
     return (
         F.when(k.isin(*INTEGER_KINDS), F.lit("integer"))
-        .when((scale0 != "") & (scale0.cast("int") > 18), F.lit("integer"))
-        .when(k.startswith("DECIMAL") | (k == "DOUBLE") | (k == "FLOAT"), F.lit("fractional"))
+        .when(unclear, F.when(_written_as_integer(value, key, line), F.lit("integer")).otherwise(F.lit("fractional")))
+        .when(k.startswith("DECIMAL") | (k == "FLOAT"), F.lit("fractional"))
         .when(k == "STRING", F.lit("string"))
         .when(k == "BOOLEAN", F.lit("boolean"))
         .when(k.startswith("OBJECT"), F.lit("object"))
