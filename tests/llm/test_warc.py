@@ -41,3 +41,19 @@ def test_archives(spark, monkeypatch):
     found = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got]
     assert sorted(found, key=str) == sorted(wanted, key=str)
     assert warc.archive_pages(pages.limit(0)).count() == 0
+
+
+def test_dates_are_in_utc_in_any_session(spark):
+    pages = spark.sql("select 1L page_id, 'http://a.example/' url, timestamp'2024-01-01 00:00:00Z' captured, 'x' html")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        assert warc.archive_pages(pages).first().captured == "2024-01-01T00:00:00Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_references_close_archives_too(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 20_000)
+    pages = spark.range(500).selectExpr("id page_id", "'http://a.example/' url", "timestamp_seconds(0) captured", "repeat('x', 2000) html")
+    assert warc.write_archives(pages.coalesce(1), scratch).count() > 5

@@ -3,7 +3,11 @@
 A code is cut into segments of 16 bits, and each segment has an index of its own.
 Two codes at distance d agree on some segment up to d divided by the number of
 segments, so a search looks up segments at radius 0, then 1, and so on, and ends
-as soon as the radii searched cover the distance of the k-th neighbour found.
+as soon as the radii searched cover the distance of the k-th neighbour found.  If
+that takes more lookups than there are codes, all codes are compared instead.
+
+The codes are dealt to blocks, which are indexed once.  The queries are sent to every
+block and searched there as they stream by; only the best of each block meet again.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,8 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT_BITS = 16
-#: Codes that are indexed together, and queries that are sent to them together.
-INDEX_BLOCK, QUERY_BLOCK = 65_536, 512
+#: Codes that are indexed together.
+INDEX_BLOCK = 65_536
+#: Looking up a code takes about as long as comparing this many that lie side by side.
+LOOKUP_COST = 4
+FOUND = "query_id long, neighbour_id long, distance int"
 
 
 @functools.cache
@@ -38,28 +46,40 @@ class MultiIndex:
         values = np.arange((1 << SEGMENT_BITS) + 1)
         self._starts = [np.searchsorted(codes[o, s], values) for s, o in enumerate(self._order.T)]
 
-    def _bucket_rows(self, segment: int, values: np.ndarray) -> np.ndarray:
-        starts, ends = self._starts[segment][values], self._starts[segment][values.astype(np.int64) + 1]
-        sizes = ends - starts
-        places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        return self._order[places, segment]
+    def _compare_all(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        distance = np.bitwise_count(self.codes ^ code).sum(1, dtype=np.int32)
+        near = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1]) if k else np.zeros(0, np.int64)
+        return near, distance[near]
 
     def search(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and distances of all codes at most as far as the ``k``-th nearest."""
         count, segments = self.codes.shape
-        distance = np.full(count, np.iinfo(np.int32).max, np.int32)
-        k = min(k, count)
-        for radius in range(SEGMENT_BITS + 1):
-            for segment in range(segments):
-                rows = self._bucket_rows(segment, _flips(radius) ^ code[segment])
-                distance[rows] = np.bitwise_count(self.codes[rows] ^ code).sum(1)
-                covered = segments * radius + segment
-                near = np.flatnonzero(distance <= covered)
-                if len(near) >= k:
-                    kth = np.partition(distance[near], k - 1)[k - 1] if k else -1
-                    near = near[distance[near] <= kth]
-                    return near, distance[near]
-        return np.arange(count), distance
+        k, work = min(k, count), 0
+        if not k:
+            return self._compare_all(code, k)
+        met = np.zeros(count, bool)
+        rows, distances = [], []
+        at_distance = np.zeros(segments * SEGMENT_BITS + 1, np.int64)
+        for radius, segment in itertools.product(range(SEGMENT_BITS + 1), range(segments)):
+            values = (_flips(radius) ^ code[segment]).astype(np.int64)
+            starts = self._starts[segment][values]
+            sizes = self._starts[segment][values + 1] - starts
+            work += LOOKUP_COST * (len(values) + sizes.sum())
+            if work > count:
+                break
+            places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            new = self._order[places, segment]
+            new = new[~met[new]]
+            met[new] = True
+            rows.append(new)
+            distances.append(np.bitwise_count(self.codes[new] ^ code).sum(1, dtype=np.int32))
+            at_distance += np.bincount(distances[-1], minlength=len(at_distance))
+            nearer = np.cumsum(at_distance)
+            if nearer[segments * radius + segment] >= k:
+                found, distance = np.concatenate(rows), np.concatenate(distances)
+                near = distance <= np.searchsorted(nearer, k)
+                return found[near], distance[near]
+        return self._compare_all(code, k)
 
 
 def nearest(
@@ -82,33 +102,37 @@ def nearest(
         rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).dropna()
         return rows.select("id", sign_bits("vector").alias("code")).groupBy("id").agg(F.min("code").alias("code"))
 
-    def dealt(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-        blocks = max(1, math.ceil(rows.count() / size))
-        return rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
-
-    index, index_blocks = dealt(coded(vectors), INDEX_BLOCK, "i")
-    asked, query_blocks = dealt(coded(queries), QUERY_BLOCK, "q")
-    index = index.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = asked.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(index_blocks - 1))))
-
-    def search(wanted: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(wanted) and len(there):
-            there = there.sort_values("id")
-            ids = there.id.to_numpy()
-            known = MultiIndex(np.stack([np.frombuffer(c, np.uint16) for c in there.code]))
-            for number, code in zip(wanted.id, wanted.code, strict=True):
-                rows, distances = known.search(np.frombuffer(code, np.uint16), k + 1)
-                rows, distances = rows[ids[rows] != number], distances[ids[rows] != number]
-                best = np.lexsort((ids[rows], distances))[:k]
-                found.append(pd.DataFrame({"query_id": number, "neighbour_id": ids[rows[best]], "distance": distances[best]}))
-        columns = {"query_id": "int64", "neighbour_id": "int64", "distance": "int32"}
-        return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype=t) for c, t in columns.items()})
-
-    best = (
-        asked.groupBy("q", "i").cogroup(index.groupBy("q", "i"))
-        .applyInPandas(search, "query_id long, neighbour_id long, distance int")
+    blocks = max(1, math.ceil(vectors.count() / INDEX_BLOCK))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    rows = coded(vectors).select(block, F.lit(False).alias("asks"), "id", "code").unionAll(
+        coded(queries).select(every_block, F.lit(True), "id", "code")
     )
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each block's codes come first, then the queries."""
+        here, codes, ids, index = -1, [], [], None
+        for batch in batches:
+            for (number, asks), part in batch.groupby(["block", "asks"]):
+                if number != here:
+                    here, codes, ids, index = number, [], [], None
+                segments = np.frombuffer(b"".join(part.code), np.uint16).reshape(len(part), -1)
+                if not asks:
+                    codes.append(segments)
+                    ids.append(part.id.to_numpy())
+                    continue
+                if index is None and codes:
+                    index, ids = MultiIndex(np.concatenate(codes)), np.concatenate(ids)
+                if index is not None:
+                    yield from (best_of(index, ids, query, code) for query, code in zip(part.id, segments, strict=True))
+
+    def best_of(index: MultiIndex, ids: np.ndarray, query: int, code: np.ndarray) -> pd.DataFrame:
+        near, distances = index.search(code, k + 1)
+        near, distances = near[ids[near] != query], distances[ids[near] != query]
+        best = np.lexsort((ids[near], distances))[:k]
+        return pd.DataFrame({"query_id": query, "neighbour_id": ids[near[best]], "distance": distances[best]})
+
+    best = rows.repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInPandas(search, FOUND)
     order = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "neighbour_id", "distance"

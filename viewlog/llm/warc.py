@@ -13,6 +13,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import itertools
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, urlsplit
@@ -26,8 +28,10 @@ from viewlog.sources.workspace import new_work_dir
 
 #: Payloads from this size on are stored once; equal ones refer to it.
 REVISIT_BYTES = 1_000
-#: An archive is closed once it holds this many payload bytes.
+#: An archive is closed once its records hold this many bytes before packing.
 ARCHIVE_BYTES = 32 << 20
+#: Captures that are merged in one task.
+MERGED_ROWS = 250_000
 CAPTURE = (
     "url_key string, captured string, page_id long, url string, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string, archive string, offset long"
@@ -132,9 +136,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     stored, and the others refer to it.  Rows that share that id are all stored, and
     so are pages without an id if none of the equal ones has one.
     """
+    captured = F.coalesce(F.col("captured").cast("timestamp"), F.timestamp_seconds(F.lit(0)))
+    in_utc = F.to_utc_timestamp(captured, F.current_timezone())
     pages = pages.select(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"),
-        F.date_format(F.coalesce("captured", F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
+        F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
     stored = (
@@ -156,11 +162,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     names.append(f"{uuid.uuid4().hex}.warc.gz")
                     out, held = place.open_output_stream(f"{root}/{names[-1]}", compression=None), 0
                 payload = (row.html or "").encode()
-                out.write(gzip.compress(
-                    record(number(row.page_id), row.url, row.captured, row.digest, number(row.refers_to), row.size, payload),
-                    compresslevel=2, mtime=0,
-                ))
-                held += len(payload)
+                packed = record(number(row.page_id), row.url, row.captured, row.digest, number(row.refers_to), row.size, payload)
+                out.write(gzip.compress(packed, compresslevel=2, mtime=0))
+                held += len(packed)
                 if held >= ARCHIVE_BYTES:
                     out.close()
                     out = None
@@ -203,17 +207,15 @@ def merge_runs(runs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False, name=None):
                 by_archive.setdefault(row[columns.index("archive")], []).append(row)
-        # blocks of a run may arrive in any order; sorting what is nearly sorted is cheap
-        tree = LoserTree([(_order(row), n, row) for row in sorted(rows, key=_order)] for n, rows in enumerate(by_archive.values()))
-        part: list[tuple] = []
-        for _, _, row in tree:
-            part.append(row)
-            if len(part) == 10_000:
-                yield pd.DataFrame(part, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
-                part = []
-        yield pd.DataFrame(part, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    return runs.repartitionByRange(*ORDER, "archive", "offset").mapInPandas(merge, CAPTURE)
+        tree = LoserTree(((_order(row), n, row) for row in rows) for n, rows in enumerate(by_archive.values()))
+        merged = (row for _, _, row in tree)
+        while part := list(itertools.islice(merged, 10_000)):
+            yield pd.DataFrame(part, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+
+    # Ranges are so many that each fits into memory; in them, the blocks of a run are put in order again.
+    ranges = max(1, math.ceil(runs.count() / MERGED_ROWS))
+    dealt = runs.repartitionByRange(ranges, *ORDER, "archive", "offset").sortWithinPartitions("archive", *ORDER)
+    return dealt.mapInPandas(merge, CAPTURE)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
