@@ -75,11 +75,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     known = labels.where("toxic is not null").where(~_held_out("doc_id", 4, 2))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     confirmed = known.where("toxic = 1").select("doc_id")
-    toxic, other = docs.join(confirmed, "doc_id", "left_semi"), docs.join(confirmed, "doc_id", "left_anti")
+    # Only ids are joined; the texts stay where they are until it is known which few are needed.
+    ids = docs.select("doc_id")
+    toxic, other = ids.join(confirmed, "doc_id", "left_semi"), ids.join(confirmed, "doc_id", "left_anti")
     # Of the toxic texts that the whole corpus should hold, the confirmed ones are not among the others.
     share, rest, found = known.agg(F.avg("toxic")).first()[0] or 0.0, other.count(), toxic.count()
     prior = (share * (rest + found) - found) / max(rest, 1)
-    return toxicity.fit(toxic, other, min(max(prior, 0.001), 0.9))
+    chosen = (F.broadcast(bounded_sample(side, "doc_id", toxicity.SAMPLE_ROWS)) for side in (toxic, other))
+    return toxicity.fit(*(docs.join(few, "doc_id") for few in chosen), min(max(prior, 0.001), 0.9))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
