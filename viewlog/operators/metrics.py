@@ -61,6 +61,34 @@ def restated_daily_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
+def metrics_history(clean: DataFrame) -> DataFrame:
+    """Every version of the restated metrics: one row per run date and group that it delivered rows for.
+
+    ``dau``, ``total_watch_sec`` and ``events`` cover all deliveries up to the run date;
+    ``added_events`` are its own.  A user counts from the first run date on that
+    delivered a row of theirs in the group, so distinct users become a running sum.
+    """
+    group = ["event_date", "country", "device"]
+    delivered = (
+        clean.where(F.col("event_date").isNotNull())
+        .groupBy(*group, "user_id", "run_date")
+        .agg(total_watch_time(), event_count())
+    )
+    first_run = F.min("run_date").over(Window.partitionBy(*group, "user_id"))
+    new_user = (F.col("run_date") == F.col("first_run")) & F.col("user_id").isNotNull()
+    added = delivered.withColumn("first_run", first_run).groupBy(*group, "run_date").agg(
+        F.count_if(new_user).alias("dau"), F.sum("total_watch_sec").alias("total_watch_sec"), F.sum("events").alias("added_events")
+    )
+    so_far = Window.partitionBy(*group).orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select(
+        "run_date", *group,
+        F.sum("dau").over(so_far).alias("dau"),
+        F.sum("total_watch_sec").over(so_far).alias("total_watch_sec"),
+        F.sum("added_events").over(so_far).alias("events"),
+        "added_events",
+    )
+
+
 def event_date_rollup_from_store(store: DataFrame) -> DataFrame:
     """Stored metrics summed across run dates per (event_date, country, device).
 
@@ -261,3 +289,13 @@ WITH c AS (SELECT run_date, country, device, COUNT(*) AS events FROM ({CLEAN_EVE
                                     ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_events FROM e)
 SELECT *, CASE WHEN usual_events > 0 THEN events / usual_events END AS ratio FROM u
 """
+
+# Each version counted anew from all rows delivered by then.
+METRICS_HISTORY_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_EVENTS_SQL}) c WHERE event_date IS NOT NULL),
+  v AS (SELECT run_date, event_date, country, device, COUNT(*) AS added_events FROM c GROUP BY 1, 2, 3, 4)
+SELECT v.run_date, v.event_date, v.country, v.device, COUNT(DISTINCT c.user_id) AS dau,
+       CAST(SUM(c.watch_time_sec) AS BIGINT) AS total_watch_sec, COUNT(*) AS events, any_value(v.added_events) AS added_events
+FROM v JOIN c ON c.event_date = v.event_date AND c.country = v.country AND c.device = v.device AND c.run_date <= v.run_date
+GROUP BY 1, 2, 3, 4
+"""

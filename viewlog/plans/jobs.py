@@ -222,6 +222,14 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(spark, root, ERASED_USERS)
 
 
+def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of the restated metrics by run date; storing one again replaces it."""
+    root = new_work_dir(spark, "metrics-history")
+    history = metrics.metrics_history(clean_view_events(spark, data_dir))
+    write_partitions(history, root, "run_date")
+    return read_partitioned(spark, root, history.schema)
+
+
 def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the viewers of every run date, then count those of all days, weeks and months from the store."""
     root = new_work_dir(spark, "viewer-store")
