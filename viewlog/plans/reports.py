@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlog.operators import approximate, audience, clean, concurrency, distribution, metrics, retention, titles, users
+from viewlog.operators import (
+    approximate,
+    audience,
+    clean,
+    concurrency,
+    distribution,
+    features,
+    metrics,
+    orders,
+    retention,
+    titles,
+    users,
+)
 from viewlog.sources.tables import read_metrics_store, read_title_catalog, read_view_events
 
 # As-of date of the feature and churn reports: the last run date of the logs.
@@ -171,6 +183,14 @@ def recommendation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.recommendation_features(clean_view_events(spark, data_dir), REPORT_AS_OF)
 
 
+def features_at_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.features_at_viewing(clean_view_events(spark, data_dir), read_title_catalog(spark, data_dir))
+
+
+def frequent_title_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.frequent_title_orders(clean_view_events(spark, data_dir))
+
+
 def popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.popularity_recommendations(clean_view_events(spark, data_dir))
 
