@@ -35,6 +35,14 @@ def test_rerun_is_idempotent_and_other_dates_untouched(spark, scratch):
     assert daily.read_clean(spark, scratch, "2025-09-12").count() == len(DIRTY_DAY)
 
 
+def test_gate_counts_every_written_row(spark, scratch):
+    lines = spark.createDataFrame(lines_for(spark, DIRTY_DAY, D(2025, 9, 12)), VIEW_LOG_LINES_SCHEMA).repartition(5)
+    assert daily.daily_run(spark, lines, "2025-09-12", scratch, min_rows=len(DIRTY_DAY)).count() > 0
+    with pytest.raises(daily.GateFailed, match=f"{len(DIRTY_DAY)} clean rows"):
+        daily.daily_run(spark, lines, "2025-09-12", scratch, min_rows=len(DIRTY_DAY) + 1)
+    assert daily.read_metrics(spark, scratch, "2025-09-12").count() == 0
+
+
 def test_empty_day_fails_gate_and_writes_no_metrics(spark, scratch):
     rows = lines_for(spark, DIRTY_DAY, D(2025, 9, 12))
     lines = spark.createDataFrame(rows, VIEW_LOG_LINES_SCHEMA)

@@ -15,7 +15,7 @@ partitions are replaced with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,6 @@ from viewlog.functions.json_lines import trimmed
 from viewlog.operators.clean import clean_events
 from viewlog.operators.delivery import PARSED_LINES_SQL, ingest_raw_lines, parse_lines
 from viewlog.operators.metrics import DAILY_METRICS_SQL, METRIC_COLUMNS, daily_metrics
-from viewlog.operators.quality import row_count_check
 from viewlog.plans.tables import read_raw_json
 from viewlog.sources.storage import (
     as_date,
@@ -182,15 +181,18 @@ def run_dates(spark: SparkSession, lines: DataFrame, start, end, root: str, min_
 def daily_run(spark: SparkSession, lines: DataFrame, run_date, root: str, min_rows: int = 1) -> DataFrame:
     """Run one day end to end.
 
-    A failed gate clears the date's stored metrics, so none of an earlier delivery
-    remain, and raises :class:`GateFailed`.
+    The gate counts the clean rows while they are written.  If it fails, the date's
+    stored metrics are cleared, so none of an earlier delivery remain, and
+    :class:`GateFailed` is raised.
     """
     d = as_date(run_date)
-    clean_job(spark, lines, d, root)
-    gate = row_count_check(read_clean(spark, root, d), d, min_rows).first()
-    if not gate["passed"]:
+    written = Observation()
+    clean = clean_lines(lines.where(F.col("run_date") == F.lit(d)))
+    write_clean(clean.observe(written, F.count(F.lit(1)).alias("rows")), root, d)
+    rows = written.get.get("rows", 0)
+    if rows < min_rows:
         replace_partition(spark.createDataFrame([], METRICS_SCHEMA), _metrics_root(root), "run_date", d)
-        raise GateFailed(f"run date {d}: {gate['row_count']} clean rows, fewer than {min_rows}")
+        raise GateFailed(f"run date {d}: {rows} clean rows, fewer than {min_rows}")
     write_metrics(daily_metrics(read_clean(spark, root, d)), root, d)
     return read_metrics(spark, root, d)
 
