@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -53,3 +54,11 @@ def test_short_logs_fall_back_to_recency(spark):
     got = {r.user_id: r.churn_risk for r in churn.churn_risk_scores(clean_events(events_df(spark, log)), CUTOFF).collect()}
     assert 0 <= got["u_2"] < got["u_1"] <= 1
     assert churn.churn_risk_scores(clean_events(events_df(spark, [])), CUTOFF).count() == 0
+
+
+def test_scores_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    examples = spark.range(40).select(*(F.col("id").cast("double").alias(f) for f in churn.FEATURES), (F.col("id") % 2).cast("double").alias("left"))
+    assert churn.fit(examples).transform(examples).select("probability").distinct().count() > 0

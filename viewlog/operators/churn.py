@@ -71,11 +71,15 @@ def training_table(clean: DataFrame, cutoff: dt.date, horizon: int = HORIZON_DAY
 
 
 def fit(examples: DataFrame, seed: int = 42) -> PipelineModel:
-    """A forest over the training examples; its averaged votes are steady on few users, too."""
+    """A forest over the training examples; its averaged votes are steady on few users, too.
+
+    The model is returned as a copy, which leaves out the training summary: that holds the
+    session, which cannot be sent to executors once it has observed a query.
+    """
     forest = RandomForestClassifier(
         labelCol="left", featuresCol="features", numTrees=100, maxDepth=6, minInstancesPerNode=10, seed=seed
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(examples)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(examples).copy()
 
 
 def _baseline(horizon: int) -> Column:
