@@ -57,3 +57,7 @@ def test_no_python_evaluation(spark, name):
     plan = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan, f"{name}: {marker}"
+
+
+def test_sessions_take_two_shuffles(spark):
+    assert plan_text(reports.session_lengths(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 2
