@@ -10,7 +10,7 @@ rows are already aggregated per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.operators.clean import CLEAN_EVENTS_SQL, active_events
@@ -30,24 +30,38 @@ def with_first_date(days: DataFrame) -> DataFrame:
 
 def daily_viewers(clean: DataFrame) -> DataFrame:
     """Exact daily active users per event date: overall, by country, by device."""
-    grouped = active_events(clean).groupingSets(
-        [["event_date"], ["event_date", "country"], ["event_date", "device"]],
-        "event_date",
-        "country",
-        "device",
-    )
-    out = grouped.agg(F.grouping_id().alias("gid"), F.count_distinct("user_id").alias("dau"))
-    level = (
-        F.when(F.col("gid") == 3, F.lit("total"))
-        .when(F.col("gid") == 1, F.lit("country"))
-        .otherwise(F.lit("device"))
-    )
-    return out.select("event_date", level.alias("level"), "country", "device", "dau")
+    level = F.when(F.col("level") == "all", F.lit("total")).otherwise(F.col("level"))
+    totals = dau_cube(clean).where(F.col("level") != "country,device")
+    return totals.select("event_date", level.alias("level"), "country", "device", "dau")
+
+
+def _one_per(keys: list[str], order: list[str]) -> Column:
+    """1 for the first row of each group of ``keys``, 0 for the others."""
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    return F.when(F.row_number().over(rows) == 1, 1).otherwise(0)
 
 
 def dau_cube(clean: DataFrame) -> DataFrame:
-    """Distinct viewers, events and watch time per day for every country/device subtotal."""
-    grouped = active_events(clean).groupingSets(
+    """Distinct viewers, events and watch time per day for every country/device subtotal.
+
+    Events are dealt out by user and day before anything is grouped, so no task holds
+    the users of all the events that it reads.  Where a user has several rows a day, one of
+    them counts for each subtotal: viewers then add up like events, and every level comes
+    from one small table of countries and devices.
+    """
+    seen = active_events(clean).repartition("event_date", "user_id").groupBy("event_date", "user_id", "country", "device").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("watch_time_sec").alias("watch")
+    )
+    user_day = ["event_date", "user_id"]
+    counted = seen.select(
+        "*",
+        F.lit(1).alias("in_both"),
+        _one_per([*user_day, "country"], ["device"]).alias("in_country"),
+        _one_per([*user_day, "device"], ["country"]).alias("in_device"),
+        _one_per(user_day, ["country", "device"]).alias("in_all"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("in_both", "in_country", "in_device", "in_all", "events", "watch")]
+    grouped = counted.groupBy("event_date", "country", "device").agg(*sums).groupingSets(
         [
             ["event_date", "country", "device"],
             ["event_date", "country"],
@@ -58,20 +72,20 @@ def dau_cube(clean: DataFrame) -> DataFrame:
         "country",
         "device",
     )
-    out = grouped.agg(
-        F.grouping_id().alias("gid"),
-        F.count_distinct("user_id").alias("dau"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("watch_time_sec").cast("bigint").alias("total_watch_sec"),
-    )
-    level = (
-        F.when(F.col("gid") == 0, F.lit("country,device"))
-        .when(F.col("gid") == 1, F.lit("country"))
-        .when(F.col("gid") == 2, F.lit("device"))
-        .otherwise(F.lit("all"))
-    )
+    out = grouped.agg(F.grouping_id().alias("gid"), *sums)
+
+    def by_level(both, country, device, everyone) -> Column:
+        gid = F.col("gid")
+        return F.when(gid == 0, both).when(gid == 1, country).when(gid == 2, device).otherwise(everyone)
+
     return out.select(
-        "event_date", level.alias("level"), "country", "device", "dau", "events", "total_watch_sec"
+        "event_date",
+        by_level(*map(F.lit, ("country,device", "country", "device", "all"))).alias("level"),
+        "country",
+        "device",
+        by_level(*map(F.col, ("in_both", "in_country", "in_device", "in_all"))).alias("dau"),
+        "events",
+        F.col("watch").cast("bigint").alias("total_watch_sec"),
     )
 
 
