@@ -110,10 +110,15 @@ def invalid_value_profile(events: DataFrame, countries=COUNTRIES, devices=DEVICE
 
 
 def duplicate_events_report(events: DataFrame) -> DataFrame:
-    """Groups of exactly equal staged events (nulls equal) occurring more than once."""
+    """Groups of exactly equal staged events (nulls equal) occurring more than once.
+
+    Most events occur once, so they are dealt out before they are grouped: else a task
+    would hold nearly every event that it reads.
+    """
     cols = ["run_date", "user_id", "title_id", "watch_time_sec", "device", "country", "ts"]
     return (
-        events.groupBy(*cols)
+        events.repartition("user_id", "title_id", "ts")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
