@@ -68,6 +68,6 @@ def reading_stage(df) -> str:
     return plan_text(df).rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("name", ["dau_cube", "top_titles_by_country", "title_daily_trend", "duplicate_events_report"])
+@pytest.mark.parametrize("name", ["dau_cube", "top_titles_by_country", "title_daily_trend", "duplicate_events_report", "user_stats"])
 def test_reading_tasks_hold_no_groups(spark, name):
     assert "Aggregate" not in reading_stage(getattr(reports, name)(spark, data_dir("sf0.001")))
