@@ -57,6 +57,19 @@ def test_only_partitions_with_the_users_change(spark, store):
     check(spark, store)
 
 
+def test_kept_rows_are_dealt_out_once(spark, store, monkeypatch):
+    dealt, write = {}, erasure.write_partitions
+
+    def noting(df, root, column, rebalance=True):
+        dealt[root.rpartition("/")[2]] = rebalance
+        write(df, root, column, rebalance=rebalance)
+
+    monkeypatch.setattr(erasure, "write_partitions", noting)
+    erasure.erase_users(spark, store, USERS)
+    assert dealt == {"clean": False, "metrics": True}
+    check(spark, store)
+
+
 @pytest.mark.parametrize(
     ("step", "call"),
     [("is_complete", 1), ("is_complete", 2), ("is_complete", 3), ("write_partitions", 1), ("write_partitions", 2), ("replace_partition", 1)],

@@ -89,7 +89,8 @@ def erase_users(spark: SparkSession, root: str, users: Iterable[str]) -> DataFra
 
     if not is_complete(spark, f"{journal}/done"):
         kept = spark.read.schema(CLEAN_SCHEMA).parquet(f"{journal}/kept")
-        write_partitions(kept, f"{root}/clean", "run_date")
+        # The journal holds each run date in a few files already: its rows need not be dealt out again.
+        write_partitions(kept, f"{root}/clean", "run_date", rebalance=False)
         write_partitions(daily_metrics(kept).select(*METRIC_COLUMNS), f"{root}/metrics", "run_date")
         for emptied in sorted(date for date, rows in kept_rows.items() if not rows):
             replace_partition(spark.createDataFrame([], CLEAN_SCHEMA), f"{root}/clean", "run_date", emptied)
