@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.conftest import data_dir
-from viewlog.operators import delivery
+from viewlog.operators import audience, delivery
 from viewlog.plans import jobs, reports
 from viewlog.sources.tables import read_view_log_lines
 
@@ -71,3 +71,8 @@ def reading_stage(df) -> str:
 @pytest.mark.parametrize("name", ["dau_cube", "top_titles_by_country", "title_daily_trend", "duplicate_events_report", "user_stats"])
 def test_reading_tasks_hold_no_groups(spark, name):
     assert "Aggregate" not in reading_stage(getattr(reports, name)(spark, data_dir("sf0.001")))
+
+
+def test_user_days_are_grouped_after_dealing(spark):
+    clean = reports.clean_view_events(spark, data_dir("sf0.001"))
+    assert "Aggregate" not in reading_stage(audience.user_days(clean, "run_date", "country", "device"))

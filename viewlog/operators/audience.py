@@ -1,9 +1,9 @@
 """Audience reports: active users per day, week and month, trends and churn.
 
 All of them start from *user-days*, the distinct (user, day) pairs of clean
-events with a known user and event date.  Partial aggregation collapses a
-user's events before the first shuffle, so even an account holding 1 % of
-all rows contributes at most one row per day it was active.  Windows are
+events with a known user and event date.  Events are dealt out by user and day
+before they are made distinct: an account holding 1 % of all rows is spread over
+the days it was active, and no task holds the users of a whole file.  Windows are
 partitioned by user (bounded by the calendar per user) or by a scope whose
 rows are already aggregated per day.
 """
@@ -20,7 +20,7 @@ ALL_COUNTRIES = "ALL"
 
 def user_days(clean: DataFrame, *extra: str) -> DataFrame:
     """Distinct (user_id, event_date, *extra) of events with a user and a date."""
-    return active_events(clean).select("user_id", "event_date", *extra).distinct()
+    return active_events(clean).select("user_id", "event_date", *extra).repartition("event_date", "user_id").distinct()
 
 
 def with_first_date(days: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlog.operators.audience import user_days
-from viewlog.operators.clean import CLEAN_EVENTS_SQL
+from viewlog.operators.clean import CLEAN_EVENTS_SQL, active_events
 from viewlog.operators.retention import week_start
 from viewlog.sources.positions import number_stored_rows
 from viewlog.sources.storage import is_complete, list_children, read_partitioned, write_partitions
@@ -65,7 +65,7 @@ def number_users(spark: SparkSession, users: DataFrame, root: str, work_dir: str
 def load_viewers(spark: SparkSession, clean: DataFrame, root: str, work_dir: str) -> None:
     """Replaces the viewers of every run date in ``clean``; other run dates stay as they are."""
     days = user_days(clean, "run_date", "country", "device")
-    numbered = days.join(number_users(spark, days, root, work_dir), "user_id")
+    numbered = days.join(number_users(spark, active_events(clean), root, work_dir), "user_id")
     bitmaps = numbered.groupBy(
         "run_date", "event_date", "country", "device", F.bitmap_bucket_number("number").alias("bucket")
     ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("viewers"))
