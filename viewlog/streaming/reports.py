@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from viewlog.operators import delivery, quality
 from viewlog.operators.clean import active_events, clean_events
 from viewlog.operators.metrics import METRIC_COLUMNS
+from viewlog.operators.users import user_totals
 from viewlog.streaming.incremental import IncrementalReport, user_bucket
 from viewlog.sources.tables import METRICS_SCHEMA
 
@@ -243,21 +244,16 @@ def user_stats_report() -> IncrementalReport:
     def partial(batch: DataFrame) -> DataFrame:
         return (
             active_events(clean_events(batch))
+            .repartition("user_id", "event_date")  # few users watch a title twice a day: grouping first saves nothing
             .groupBy("user_id", "event_date", "title_id")
             .agg(F.count(F.lit(1)).alias("events"), F.sum("watch_time_sec").cast("bigint").alias("watch"))
             .withColumn("bucket", user_bucket())
         )
 
     def final(state: DataFrame) -> DataFrame:
-        out = state.groupBy("bucket", "user_id").agg(
-            F.sum("events").cast("bigint").alias("events"),
-            F.sum("watch").cast("bigint").alias("total_watch_sec"),
-            F.count_distinct("title_id").alias("distinct_titles"),
-            F.count_distinct("event_date").alias("active_days"),
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
-        )
-        return out.withColumn("avg_watch_sec", F.col("total_watch_sec") / F.col("events"))
+        out = user_totals(state, {"events": F.col("events"), "total_watch_sec": F.col("watch")})
+        average = F.col("total_watch_sec") / F.col("events")
+        return out.withColumns({"avg_watch_sec": average, "bucket": user_bucket()})
 
     schema = _schema(
         ("user_id", _STR), ("events", _LONG), ("total_watch_sec", _LONG), ("avg_watch_sec", _DOUBLE),
