@@ -34,7 +34,8 @@ FEATURES = (
 def known_days(clean: DataFrame, cutoff: dt.date) -> DataFrame:
     """Each user's days of viewing by the run date that delivered them, up to ``cutoff``."""
     known = active_events(clean).where((F.col("run_date") <= F.lit(cutoff)) & (F.col("event_date") <= F.lit(cutoff)))
-    return known.groupBy("user_id", "event_date", "run_date").agg(
+    # Dealt out by user once, for all groupings that follow.
+    return known.repartition("user_id").groupBy("user_id", "event_date", "run_date").agg(
         F.count(F.lit(1)).alias("events"), F.sum("watch_time_sec").alias("watch_sec")
     )
 
@@ -43,12 +44,16 @@ def features(days: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     """One row per cutoff and user known by then, described by nothing dated or delivered after it."""
     cutoff = F.explode(F.array(*map(F.lit, cutoffs))).alias("cutoff")
     age = F.datediff("cutoff", "event_date")
-    seen = days.select("*", cutoff).where((F.col("run_date") <= F.col("cutoff")) & (age >= 0)).withColumn("age", age)
-    days_within = [F.count_distinct(F.when(F.col("age") < n, F.col("age"))).alias(f"days_{n}") for n in RECENT_DAYS]
-    described = seen.groupBy("cutoff", "user_id").agg(
+    seen = days.select("*", cutoff).where((F.col("run_date") <= F.col("cutoff")) & (age >= 0))
+    # One row per day, whatever the run dates that delivered it: days are counted, not made distinct again.
+    by_day = seen.groupBy("cutoff", "user_id", age.alias("age")).agg(
+        F.sum("events").alias("events"), F.sum("watch_sec").alias("watch_sec")
+    )
+    days_within = [F.count_if(F.col("age") < n).alias(f"days_{n}") for n in RECENT_DAYS]
+    described = by_day.groupBy("cutoff", "user_id").agg(
         F.min("age").alias("recency"),
         F.max("age").alias("tenure"),
-        F.count_distinct("age").alias("active_days"),
+        F.count(F.lit(1)).alias("active_days"),
         F.sum("events").alias("events"),
         F.log1p(F.sum("watch_sec")).alias("log_watch"),
         *days_within,
