@@ -74,6 +74,13 @@ def test_reading_tasks_hold_no_groups(spark, name):
     assert "Aggregate" not in reading_stage(getattr(reports, name)(spark, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize("name", ["top_titles", "top_titles_by_country", "title_daily_trend"])
+def test_title_totals_keep_no_table_of_viewers(spark, name):
+    plan = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("user_id" in line for line in grouped)
+
+
 def test_user_days_are_grouped_after_dealing(spark):
     clean = reports.clean_view_events(spark, data_dir("sf0.001"))
     assert "Aggregate" not in reading_stage(audience.user_days(clean, "run_date", "country", "device"))
